@@ -239,3 +239,234 @@ CHECK_SILVER_CONTRACT = """SELECT check_name, CAST(v AS BIGINT) AS violations, v
     UNION ALL SELECT 'not_null_temp_max', count(*) FILTER (WHERE temp_max IS NULL OR isnan(temp_max)) FROM daily_history
     UNION ALL SELECT 'not_null_temp_min', count(*) FILTER (WHERE temp_min IS NULL OR isnan(temp_min)) FROM daily_history
 )"""
+
+
+def _silver_with(body: str, extra: str = "") -> str:
+    """Reference query over the dated silver rows (``dsilver``)."""
+    return (
+        "WITH "
+        + READINGS
+        + ",\ndsilver AS (SELECT * FROM silver WHERE obs_date IS NOT NULL)"
+        + (",\n" + extra if extra else "")
+        + "\n"
+        + body
+    )
+
+
+CLIMATE_NORMALS = _silver_with(
+    f"""SELECT location, CAST(month(obs_date) AS INTEGER) AS month_of_year, count(*) AS n_days,
+       {mean1('temp_max')} AS avg_max, {mean1('temp_min')} AS avg_min
+FROM dsilver GROUP BY 1, 2"""
+)
+
+YEARLY_EXTREMES = _silver_with(
+    """SELECT location, CAST(year(obs_date) AS INTEGER) AS year,
+       max(temp_max) AS hottest, CAST(arg_min(obs_date, (-temp_max, obs_date)) AS DATE) AS hottest_day,
+       min(temp_min) AS coldest, CAST(arg_min(obs_date, (temp_min, obs_date)) AS DATE) AS coldest_day
+FROM dsilver GROUP BY 1, 2"""
+)
+
+FROST_DAYS = _silver_with(
+    """SELECT location, CAST(date_trunc('month', obs_date) AS DATE) AS month,
+       count(*) FILTER (WHERE temp_min < 0.0) AS frost_days, count(*) AS days
+FROM dsilver GROUP BY 1, 2"""
+)
+
+
+def _sum1(x: str) -> str:
+    s = f"sum({_scaled(x)})"
+    return f"(sign({s}) * ((abs({s}) + 50) // 100) / 10.0)::DOUBLE"
+
+
+DEGREE_DAYS = _silver_with(
+    f"""SELECT location, CAST(date_trunc('month', obs_date) AS DATE) AS month,
+       {_sum1('greatest(0, 18.0 - (temp_max + temp_min) / 2)')} AS hdd,
+       {_sum1('greatest(0, (temp_max + temp_min) / 2 - 18.0)')} AS cdd,
+       count(*) AS days
+FROM dsilver GROUP BY 1, 2"""
+)
+
+RECORD_HIGHS = _silver_with(
+    """SELECT location, obs_date, temp_max, previous_record FROM (
+    SELECT location, obs_date, temp_max,
+           max(temp_max) OVER (PARTITION BY location ORDER BY obs_date
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record
+    FROM dsilver
+) WHERE previous_record IS NULL OR temp_max > previous_record"""
+)
+
+HOT_STREAKS = _silver_with(
+    """SELECT location, min(d) AS start_day, max(d) AS end_day, CAST(count(*) AS INTEGER) AS days,
+       max(temp_max) AS peak
+FROM (
+    SELECT location, CAST(obs_date AS DATE) AS d, temp_max,
+           CAST(obs_date AS DATE) - CAST(row_number() OVER (PARTITION BY location ORDER BY obs_date) AS INTEGER) AS grp
+    FROM dsilver WHERE temp_max >= 30.0
+) GROUP BY location, grp HAVING count(*) >= 3"""
+)
+
+COVERAGE_GAPS = _silver_with(
+    """SELECT location, CAST(d + 1 AS DATE) AS gap_start, CAST(nxt - 1 AS DATE) AS gap_end,
+       CAST(nxt - d - 1 AS INTEGER) AS missing_days
+FROM (
+    SELECT location, CAST(obs_date AS DATE) AS d,
+           lead(CAST(obs_date AS DATE)) OVER (PARTITION BY location ORDER BY obs_date) AS nxt
+    FROM dsilver
+) WHERE nxt - d > 1"""
+)
+
+
+def _interp(x0: str, x1: str) -> str:
+    # x0 + (x1 - x0) * k / n in units of 1/1000, rounded to tenths half away from zero
+    num = f"(CAST(round({x0} * 1000) AS HUGEINT) * n + (CAST(round({x1} * 1000) AS HUGEINT) - CAST(round({x0} * 1000) AS HUGEINT)) * k)"
+    return f"(sign({num}) * ((2 * abs({num}) + 100 * n) // (200 * n)) / 10.0)::DOUBLE"
+
+
+GAP_FILL = _silver_with(
+    f"""SELECT location, obs_date, temp_max, temp_min, false AS filled FROM dsilver
+UNION ALL
+SELECT location, CAST(CAST(a AS DATE) + CAST(k AS INTEGER) AS TIMESTAMP) AS obs_date,
+       {_interp('temp_max', 'nmax')} AS temp_max, {_interp('temp_min', 'nmin')} AS temp_min, true AS filled
+FROM (
+    SELECT *, CAST(b - a AS BIGINT) AS n, unnest(range(1, CAST(b - a AS BIGINT))) AS k FROM (
+        SELECT location, CAST(obs_date AS DATE) AS a, temp_max, temp_min,
+               lead(CAST(obs_date AS DATE)) OVER w AS b, lead(temp_max) OVER w AS nmax, lead(temp_min) OVER w AS nmin
+        FROM dsilver WINDOW w AS (PARTITION BY location ORDER BY obs_date)
+    ) WHERE b - a > 1
+)"""
+)
+
+MONTHLY_COMPLETENESS = _silver_with(
+    """SELECT b.location, CAST(b.month AS DATE) AS month,
+       CAST(coalesce(p.days_present, 0) AS INTEGER) AS days_present,
+       CAST(day(last_day(b.month)) AS INTEGER) AS days_in_month
+FROM bounds_months b LEFT JOIN present p ON p.location = b.location AND p.month = CAST(b.month AS DATE)""",
+    """present AS (
+    SELECT location, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(DISTINCT obs_date) AS days_present
+    FROM dsilver GROUP BY 1, 2
+),
+bounds_months AS (
+    SELECT location, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+    FROM present GROUP BY location
+)""",
+)
+
+TEMPERATURE_ANOMALIES = _silver_with(
+    """SELECT location, obs_date, temp_max, clim_mean, clim_sd, (temp_max - clim_mean) / clim_sd AS z FROM (
+    SELECT location, obs_date, temp_max,
+           avg(temp_max) OVER w AS clim_mean, stddev_pop(temp_max) OVER w AS clim_sd, count(*) OVER w AS n
+    FROM dsilver WINDOW w AS (PARTITION BY location, month(obs_date))
+) WHERE n >= 10 AND clim_sd > 0 AND abs(temp_max - clim_mean) > 3 * clim_sd"""
+)
+
+MAX_MIN_REGRESSION = (
+    "WITH "
+    + READINGS
+    + """
+SELECT location, count(*) AS n, regr_slope(temp_max, temp_min) AS slope,
+       regr_intercept(temp_max, temp_min) AS intercept,
+       CASE WHEN max(temp_max) > min(temp_max) THEN power(corr(temp_max, temp_min), 2) END AS r2
+FROM silver GROUP BY location HAVING count(*) >= 2 AND max(temp_min) > min(temp_min)"""
+)
+
+WARMING_TREND = _silver_with(
+    """SELECT location, count(*) AS n, CAST(min(obs_date) AS DATE) AS first_day, CAST(max(obs_date) AS DATE) AS last_day,
+       regr_slope(temp_max, (CAST(obs_date AS DATE) - DATE '1970-01-01') / 3652.5) AS trend_per_decade
+FROM dsilver GROUP BY location HAVING count(*) >= 30"""
+)
+
+NEAREST_NEIGHBORS = """WITH d AS (
+    SELECT a.location, b.location AS neighbor,
+           2 * 6371.0 * asin(sqrt(least(1.0,
+               power(sin(radians(b.latitude - a.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * power(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_km
+    FROM locations a JOIN locations b ON a.location <> b.location
+)
+SELECT location, neighbor, distance_km FROM (
+    SELECT *, row_number() OVER (PARTITION BY location ORDER BY distance_km, neighbor) AS rn FROM d
+) WHERE rn = 1"""
+
+NEIGHBOR_OUTLIERS = _silver_with(
+    """SELECT s.location, s.obs_date, s.temp_max, nn.neighbor, o.temp_max AS neighbor_max
+FROM dsilver s JOIN nn ON nn.location = s.location
+JOIN dsilver o ON o.location = nn.neighbor AND o.obs_date = s.obs_date
+WHERE abs(s.temp_max - o.temp_max) > 15.0""",
+    "nn AS (" + NEAREST_NEIGHBORS.replace("WITH d AS", "WITH dd AS").replace("FROM d\n", "FROM dd\n") + ")",
+)
+
+READING_REVISIONS = (
+    "WITH "
+    + READINGS
+    + f"""
+SELECT location, day, count(DISTINCT source_name) AS n_docs, count(DISTINCT temp_max) AS n_values,
+       {round1('max(temp_max) - min(temp_max)')} AS spread_max
+FROM complete WHERE day IS NOT NULL GROUP BY location, day"""
+)
+
+
+def _mean2(x: str) -> str:
+    s, n = f"sum({_scaled(x)})", f"count({x})"
+    return f"(sign({s}) * ((2 * abs({s}) + 10 * {n}) // (20 * {n})) / 100.0)::DOUBLE"
+
+
+FORECAST_ERROR = (
+    "WITH "
+    + READINGS
+    + f""",
+fc AS (
+    SELECT location, day, CAST(CAST(day AS DATE) - snapshot_date AS INTEGER) AS lead, temp_max
+    FROM complete WHERE day IS NOT NULL AND CAST(day AS DATE) >= snapshot_date
+),
+truth AS (
+    SELECT location, day, temp_max AS truth FROM (
+        SELECT *, row_number() OVER (PARTITION BY location, day ORDER BY source_name DESC, pos) AS rn
+        FROM complete WHERE day IS NOT NULL AND snapshot_date > CAST(day AS DATE)
+    ) WHERE rn = 1
+)
+SELECT fc.location, lead, count(*) AS n, {_mean2('abs(fc.temp_max - truth.truth)')} AS mae
+FROM fc JOIN truth ON fc.location = truth.location AND fc.day = truth.day
+GROUP BY fc.location, lead"""
+)
+
+OLD_HISTORY = """old AS (
+    SELECT location, obs_date, temp_max, temp_min FROM (
+        SELECT *, row_number() OVER (PARTITION BY location, obs_date
+                                     ORDER BY ingested_at DESC, temp_max DESC, temp_min DESC) AS rn
+        FROM daily_history
+        WHERE location IS NOT NULL AND obs_date IS NOT NULL
+          AND temp_max IS NOT NULL AND NOT isnan(temp_max) AND temp_min IS NOT NULL AND NOT isnan(temp_min)
+    ) WHERE rn = 1
+),
+merged AS (
+    SELECT location, obs_date, temp_max, temp_min, 'new' AS origin FROM dsilver
+    UNION ALL
+    SELECT o.location, o.obs_date, o.temp_max, o.temp_min, 'old' FROM old o
+    WHERE NOT EXISTS (SELECT 1 FROM dsilver s WHERE s.location = o.location AND s.obs_date = o.obs_date)
+)"""
+
+HISTORY_MERGE = _silver_with("SELECT * FROM merged", OLD_HISTORY)
+
+HISTORY_MONTHLY_SUMMARY = _silver_with(
+    f"""SELECT location, CAST(date_trunc('month', obs_date) AS TIMESTAMP) AS month,
+       {mean1('temp_max')} AS avg_max, {mean1('temp_min')} AS avg_min,
+       {round1('max(temp_max)')} AS abs_max, {round1('min(temp_min)')} AS abs_min
+FROM merged GROUP BY 1, 2""",
+    OLD_HISTORY,
+)
+
+SILVER_DIFF = _silver_with(
+    """SELECT coalesce(o.location, s.location) AS location, coalesce(o.obs_date, s.obs_date) AS obs_date,
+       CASE WHEN o.location IS NULL THEN 'added' WHEN s.location IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       o.temp_max AS old_max, o.temp_min AS old_min, s.temp_max AS new_max, s.temp_min AS new_min
+FROM olddiff o FULL OUTER JOIN dsilver s ON o.location = s.location AND o.obs_date = s.obs_date
+WHERE o.location IS NULL OR s.location IS NULL
+   OR o.temp_max IS DISTINCT FROM s.temp_max OR o.temp_min IS DISTINCT FROM s.temp_min""",
+    """olddiff AS (
+    SELECT location, obs_date, temp_max, temp_min FROM (
+        SELECT *, row_number() OVER (PARTITION BY location, obs_date
+                                     ORDER BY ingested_at DESC, temp_max DESC NULLS LAST, temp_min DESC NULLS LAST) AS rn
+        FROM daily_history WHERE location IS NOT NULL AND obs_date IS NOT NULL
+    ) WHERE rn = 1
+)""",
+)
