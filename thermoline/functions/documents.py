@@ -11,7 +11,7 @@ Column expression evaluated inside Spark; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,61 +95,105 @@ def _has_key(obj_text: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(obj_text), key), F.lit(False))
 
 
-def inspect(body: Column) -> Column:
-    """Parse a body and classify it.
-
-    Returns a struct with the verdict (see ``VERDICTS``), the place name, the
-    three arrays and presence flags for each required key.  The strict parse
-    is done once; key-presence fallbacks are only evaluated when the strict
-    parse left something null, so valid documents cost two passes over the
-    text (the parse and the single-object test).
+INSPECT_COLUMNS = [
+    "verdict",
+    "city",
+    "times",
+    "maxs",
+    "mins",
+    "is_document",
+    "has_city",
+    "has_daily",
+    "has_time",
+    "has_max",
+    "has_min",
+    "arrays_present",
+    "equal_lengths",
+]
+
+
+def inspect(df: DataFrame, body: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Parse each row's ``body`` and classify it.
+
+    Adds the verdict (see ``VERDICTS``), the place name, the three arrays and
+    presence flags for each required key to the ``keep`` columns.  The work
+    is split into successive projections so that each parse runs once per
+    row: strip, then parse and single-object test, then flags.  Key-presence
+    fallbacks are only evaluated when the strict parse left something null.
     """
-    text = stripped(body)
-    doc = F.from_json(text, DOCUMENT_SCHEMA)
-    city = doc[CITY_KEY]
-    daily = doc[DAILY_KEY]
-    times, maxs, mins = daily[TIME_KEY], daily[MAX_KEY], daily[MIN_KEY]
-    single = is_single_object(body)
-
-    daily_text = F.get_json_object(text, "$." + DAILY_KEY)
-    city_key = city.isNotNull() | _has_key(text, CITY_KEY)
-    daily_key = daily.isNotNull() | _has_key(text, DAILY_KEY)
+    keep = list(keep)
+    stage1 = df.select(*keep, stripped(F.col(body)).alias("_text"))
+    t = F.col("_text")
+    stage2 = stage1.select(
+        *keep,
+        "_text",
+        F.from_json(t, DOCUMENT_SCHEMA).alias("_doc"),
+        F.coalesce(
+            t.startswith("{") & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1), F.lit(False)
+        ).alias("is_document"),
+    )
+    daily = F.col("_doc")[DAILY_KEY]
+    stage3 = stage2.select(
+        *keep,
+        "_text",
+        "is_document",
+        F.col("_doc")[CITY_KEY].alias("city"),
+        daily.isNotNull().alias("_daily_parsed"),
+        daily[TIME_KEY].alias("times"),
+        daily[MAX_KEY].alias("maxs"),
+        daily[MIN_KEY].alias("mins"),
+    )
+    city, times, maxs, mins = F.col("city"), F.col("times"), F.col("maxs"), F.col("mins")
 
-    def array_key(arr: Column, key: str) -> Column:
-        return arr.isNotNull() | _has_key(daily_text, key)
+    def daily_has(arr: Column, key: str) -> Column:
+        return arr.isNotNull() | _has_key(F.get_json_object(t, "$." + DAILY_KEY), key)
 
     def is_array(arr: Column, key: str) -> Column:
-        raw = F.get_json_object(text, f"$.{DAILY_KEY}.{key}")
-        return arr.isNotNull() | F.json_array_length(raw).isNotNull()
-
-    arrays_ok = daily_key & is_array(times, TIME_KEY) & is_array(maxs, MAX_KEY) & is_array(mins, MIN_KEY)
-    keys_ok = city_key & arrays_ok
-    equal = (F.size(times) == F.size(maxs)) & (F.size(maxs) == F.size(mins))
-    bad_day = F.exists(times, lambda d: d.isNotNull() & ~F.coalesce(valid_day(d), F.lit(False)))
-    bad_max = F.exists(maxs, lambda v: v.isNotNull() & ~F.coalesce(valid_measure(v), F.lit(False)))
-    bad_min = F.exists(mins, lambda v: v.isNotNull() & ~F.coalesce(valid_measure(v), F.lit(False)))
-
+        return arr.isNotNull() | F.json_array_length(F.get_json_object(t, f"$.{DAILY_KEY}.{key}")).isNotNull()
+
+    stage4 = stage3.select(
+        *keep,
+        "is_document",
+        "city",
+        "times",
+        "maxs",
+        "mins",
+        (city.isNotNull() | _has_key(t, CITY_KEY)).alias("has_city"),
+        (F.col("_daily_parsed") | _has_key(t, DAILY_KEY)).alias("has_daily"),
+        daily_has(times, TIME_KEY).alias("has_time"),
+        daily_has(maxs, MAX_KEY).alias("has_max"),
+        daily_has(mins, MIN_KEY).alias("has_min"),
+        (is_array(times, TIME_KEY) & is_array(maxs, MAX_KEY) & is_array(mins, MIN_KEY)).alias("_arrays"),
+        ((F.size(times) == F.size(maxs)) & (F.size(maxs) == F.size(mins))).alias("equal_lengths"),
+        F.exists(times, lambda d: d.isNotNull() & ~F.coalesce(valid_day(d), F.lit(False))).alias("_bad_day"),
+        (
+            F.exists(maxs, lambda v: v.isNotNull() & ~F.coalesce(valid_measure(v), F.lit(False)))
+            | F.exists(mins, lambda v: v.isNotNull() & ~F.coalesce(valid_measure(v), F.lit(False)))
+        ).alias("_bad_measure"),
+    )
+    arrays_ok = F.col("has_daily") & F.col("_arrays")
     verdict = (
-        F.when(~single, F.lit("not_json"))
-        .when(~keys_ok, F.lit("missing_key"))
+        F.when(~F.col("is_document"), F.lit("not_json"))
+        .when(~(F.col("has_city") & arrays_ok), F.lit("missing_key"))
         .when(city.isNull(), F.lit("null_city"))
-        .when(~equal, F.lit("unequal_arrays"))
-        .when(bad_day, F.lit("bad_day"))
-        .when(bad_max | bad_min, F.lit("bad_measure"))
+        .when(~F.col("equal_lengths"), F.lit("unequal_arrays"))
+        .when(F.col("_bad_day"), F.lit("bad_day"))
+        .when(F.col("_bad_measure"), F.lit("bad_measure"))
         .otherwise(F.lit("ok"))
     )
-    return F.struct(
+    return stage4.select(
+        *keep,
         verdict.alias("verdict"),
-        city.alias("city"),
-        times.alias("times"),
-        maxs.alias("maxs"),
-        mins.alias("mins"),
-        single.alias("is_document"),
-        city_key.alias("has_city"),
-        daily_key.alias("has_daily"),
-        array_key(times, TIME_KEY).alias("has_time"),
-        array_key(maxs, MAX_KEY).alias("has_max"),
-        array_key(mins, MIN_KEY).alias("has_min"),
+        "city",
+        "times",
+        "maxs",
+        "mins",
+        "is_document",
+        "has_city",
+        "has_daily",
+        "has_time",
+        "has_max",
+        "has_min",
         arrays_ok.alias("arrays_present"),
-        equal.alias("equal_lengths"),
+        "equal_lengths",
     )

@@ -18,14 +18,15 @@ from thermoline.functions import documents as docs
 READING_COLUMNS = ["source_name", "pos", "location", "day", "temp_max", "temp_min"]
 
 
-def _guarded(parsed: Column, name: Column) -> Column:
-    """The parsed document, or a job failure naming the file and the defect.
+def _guarded(value: Column, verdict: Column, name: Column) -> Column:
+    """``value`` for a usable document, else a job failure naming the file and the defect.
 
     A document with a null place name is let through (its readings carry a
-    null location); every other defect fails the run.
+    null location); every other defect fails the run.  The guard sits inside
+    the projection rather than in a filter, so the optimizer cannot push it
+    below the parse and evaluate the parse twice.
     """
-    verdict = parsed["verdict"]
-    return F.when(verdict.isin("ok", "null_city"), parsed).otherwise(
+    return F.when(verdict.isin("ok", "null_city"), value).otherwise(
         F.raise_error(F.concat(F.lit("malformed document "), F.coalesce(name, F.lit("?")), F.lit(": "), verdict))
     )
 
@@ -39,14 +40,13 @@ def flatten_daily(documents: DataFrame, body: str = "payload", keep: tuple[str,
     columns of the document.  Nothing is dropped or deduplicated; empty arrays
     give no rows.  A malformed document fails the job.
     """
-    parsed = documents.select(
-        "source_name", *keep, _guarded(docs.inspect(F.col(body)), F.col("source_name")).alias("_doc")
-    )
+    parsed = docs.inspect(documents, body, keep=("source_name", *keep))
+    zipped = _guarded(F.arrays_zip("times", "maxs", "mins"), F.col("verdict"), F.col("source_name"))
     exploded = parsed.select(
         "source_name",
         *keep,
-        F.col("_doc.city").alias("location"),
-        F.posexplode(F.arrays_zip(F.col("_doc.times"), F.col("_doc.maxs"), F.col("_doc.mins"))).alias("pos", "_r"),
+        F.col("city").alias("location"),
+        F.posexplode(zipped).alias("pos", "_r"),
     )
     return exploded.select(
         "source_name",

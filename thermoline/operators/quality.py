@@ -70,18 +70,18 @@ def check_bronze_present(files: DataFrame) -> DataFrame:
 def check_bronze_fields(files: DataFrame) -> DataFrame:
     """Every document file is one JSON object with the place, ``daily`` and its
     three arrays as keys (a key with a null value passes)."""
-    d = docs.inspect(F.col("body"))
-    bad = ~(d["is_document"] & d["has_city"] & d["has_daily"] & d["has_time"] & d["has_max"] & d["has_min"])
+    d = docs.inspect(_document_files(files), "body")
+    bad = ~(F.col("is_document") & F.col("has_city") & F.col("has_daily") & F.col("has_time") & F.col("has_max") & F.col("has_min"))
     v = F.count_if(bad)
-    return _rows(_document_files(files), [("bronze_fields", v, F.coalesce(v, F.lit(0)) == 0)])
+    return _rows(d, [("bronze_fields", v, F.coalesce(v, F.lit(0)) == 0)])
 
 
 def check_bronze_alignment(files: DataFrame) -> DataFrame:
     """In every document file the three arrays exist, are arrays and are equally long."""
-    d = docs.inspect(F.col("body"))
-    good = d["is_document"] & d["arrays_present"] & F.coalesce(d["equal_lengths"], F.lit(False))
+    d = docs.inspect(_document_files(files), "body")
+    good = F.col("is_document") & F.col("arrays_present") & F.coalesce(F.col("equal_lengths"), F.lit(False))
     v = F.count_if(~good)
-    return _rows(_document_files(files), [("bronze_alignment", v, F.coalesce(v, F.lit(0)) == 0)])
+    return _rows(d, [("bronze_alignment", v, F.coalesce(v, F.lit(0)) == 0)])
 
 
 # ---- silver: the stored daily table ---------------------------------------------------
