@@ -470,3 +470,21 @@ WHERE o.location IS NULL OR s.location IS NULL
     ) WHERE rn = 1
 )""",
 )
+
+STREAM_LATEST_READINGS = """WITH parsed AS (
+    SELECT payload_id, fetched_at, json_extract_string(payload, '$.cidade_nome') AS city,
+           json_extract(payload, '$.daily.time') AS t,
+           json_extract(payload, '$.daily.temperature_2m_max') AS mx,
+           json_extract(payload, '$.daily.temperature_2m_min') AS mn
+    FROM payloads
+),
+flat AS (
+    SELECT payload_id, fetched_at, p AS pos, city AS location, json_extract_string(t, '$[' || p || ']') AS day,
+           CAST(json_extract_string(mx, '$[' || p || ']') AS DOUBLE) AS temp_max,
+           CAST(json_extract_string(mn, '$[' || p || ']') AS DOUBLE) AS temp_min
+    FROM parsed, LATERAL (SELECT unnest(range(CAST(json_array_length(t) AS BIGINT))) AS p)
+)
+SELECT location, CAST(CAST(day AS DATE) AS TIMESTAMP) AS obs_date, temp_max, temp_min, payload_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY location, day ORDER BY fetched_at DESC, payload_id DESC, pos) AS rn
+    FROM flat WHERE temp_max IS NOT NULL AND temp_min IS NOT NULL AND day IS NOT NULL
+) WHERE rn = 1"""

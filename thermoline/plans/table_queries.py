@@ -315,3 +315,24 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
         *_gold_checks(spark, wh, _catalogue_size(spark, tables_dir)),
     ]
     return quality.union_all(results)
+
+
+# ---- streaming ---------------------------------------------------------------------------
+
+
+def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the payloads table through the newest-reading upsert."""
+    from thermoline.streaming import latest_readings
+    from thermoline.streaming.sinks import table_glob
+
+    root = fresh_dir(spark, "stream-latest")
+    return latest_readings.run(spark, table_glob(tables_dir, "payloads"), f"{root}/table", f"{root}/checkpoint")
+
+
+def stream_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the payloads table through the watermarked per-day landing count."""
+    from thermoline.streaming import late_landings
+    from thermoline.streaming.sinks import table_glob
+
+    root = fresh_dir(spark, "stream-late")
+    return late_landings.run(spark, table_glob(tables_dir, "payloads"), f"{root}/table", f"{root}/checkpoint")

@@ -1,0 +1,55 @@
+"""Keyed upsert of micro-batches into a partitioned Parquet table.
+
+A streaming aggregation in update mode emits, per micro-batch, the new value
+of every key whose value changed.  ``upsert`` replaces those keys in the
+table: only the partitions the batch touches are rewritten (dynamic partition
+overwrite), and replaying a batch after a failure writes the same rows again,
+so the sink is idempotent.  The merged rows are checkpointed before the
+overwrite because the plan reads the partitions it replaces.
+"""
+
+from __future__ import annotations
+
+import glob as _glob
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from thermoline.sources.tables import checkpointed
+
+
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern matching exactly one input table file.
+
+    File stream sources need a folder or a pattern; bracketing the last
+    character turns the file name into a pattern that matches only itself.
+    """
+    base = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return re.sub(r"(.)$", r"[\1]", _glob.escape(base))
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    """Replace the rows of ``keys`` present in ``updates`` and add new ones."""
+    updates = checkpointed(updates)
+    existing = _read(spark, path)
+    if existing is not None:
+        touched = updates.select(partition_col).distinct()
+        current = existing.join(touched, partition_col, "left_semi").select(*updates.columns)
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        merged = checkpointed(kept.unionByName(updates))
+    else:
+        merged = updates
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
