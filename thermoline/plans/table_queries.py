@@ -336,3 +336,29 @@ def stream_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = fresh_dir(spark, "stream-late")
     return late_landings.run(spark, table_glob(tables_dir, "payloads"), f"{root}/table", f"{root}/checkpoint")
+
+
+# ---- incremental refresh -----------------------------------------------------------------
+
+
+def silver_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process the payloads table as a stream of landings into an incrementally
+    maintained silver table; return the silver rows."""
+    from thermoline.plans.incremental import IncrementalRefresh
+    from thermoline.streaming.sinks import table_glob
+
+    root = fresh_dir(spark, "incremental")
+    job = IncrementalRefresh(spark, f"{root}/state", gold=False)
+    return job.run(table_glob(tables_dir, "payloads"), f"{root}/checkpoint")
+
+
+def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``silver_incremental_refresh``, also keeping the gold tables current;
+    return the gold row counts."""
+    from thermoline.plans.incremental import IncrementalRefresh
+    from thermoline.streaming.sinks import table_glob
+
+    root = fresh_dir(spark, "incremental")
+    job = IncrementalRefresh(spark, f"{root}/state", gold=True)
+    job.run(table_glob(tables_dir, "payloads"), f"{root}/checkpoint")
+    return job.gold_counts()
