@@ -136,3 +136,34 @@ def full_refresh(
     documents = bronze.land(spark, landings, bronze_path)
     stored_silver = silver_refresh(spark, documents, warehouse, export_root, run_ts)
     return gold_refresh(spark, stored_silver, warehouse)
+
+
+def extract_run(
+    spark: SparkSession,
+    requests: DataFrame,
+    bronze_path: str,
+    run_date: dt.date,
+    transport=None,
+    concurrency: int = 8,
+) -> DataFrame:
+    """Fetch every request and land the tagged responses as bronze documents
+    named ``<slug>_<run date>.json``; return the bronze documents.
+
+    The fetched rows are checkpointed before landing, so each place is called
+    once even if later stages are recomputed, and a failed fetch lands
+    nothing.
+    """
+    from thermoline.sources import fetch
+    from thermoline.sources.tables import checkpointed
+
+    fetched = checkpointed(fetch.fetch_payloads(requests, transport, concurrency))
+    return bronze.land(spark, fetch.as_landings(fetched, run_date), bronze_path)
+
+
+def refresh_from_bronze(
+    spark: SparkSession, bronze_path: str, warehouse: Warehouse, export_root: str, run_ts: dt.datetime
+) -> DataFrame:
+    """Rebuild silver from every bronze document, then gold; return gold counts."""
+    documents = bronze.read_documents(spark, bronze_path)
+    stored_silver = silver_refresh(spark, documents, warehouse, export_root, run_ts)
+    return gold_refresh(spark, stored_silver, warehouse)
