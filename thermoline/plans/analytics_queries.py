@@ -109,3 +109,17 @@ def history_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.silver_diff(dated_silver(spark, tables_dir), _history(spark, tables_dir))
+
+
+def climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from thermoline.operators import models
+
+    return models.climate_clusters(dated_silver(spark, tables_dir))
+
+
+def next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast model trained on the full history: stored daily rows merged with the rebuild."""
+    from thermoline.operators import models
+
+    merged = history.history_merge(dated_silver(spark, tables_dir), _history(spark, tables_dir))
+    return models.next_day_forecast(merged)
