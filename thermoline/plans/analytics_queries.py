@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoline.operators import clean, climate, fit, history, metrics, revisions, series, spatial
 from thermoline.plans.table_queries import _history, _locations, _payloads, dated_silver, silver_rows
 from thermoline.sources import bronze
-from thermoline.sources.tables import Warehouse, fresh_dir
+from thermoline.sources.tables import Warehouse, checkpointed, fresh_dir
 
 
 def climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def neighbor_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = bronze.latest_landings(_payloads(spark, tables_dir))
-    return clean.complete_readings(clean.flatten_daily(docs, keep=("snapshot_date",)))
+    return checkpointed(clean.complete_readings(clean.flatten_daily(docs, keep=("snapshot_date",))))
 
 
 def reading_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from thermoline.operators import clean, landings, metrics, quality, reports
 from thermoline.plans import refresh
 from thermoline.sources import bronze
 from thermoline.sources.csv_export import read_csv_text
-from thermoline.sources.tables import Warehouse, fresh_dir, read_input
+from thermoline.sources.tables import Warehouse, checkpointed, fresh_dir, read_input
 
 
 # ---- inputs ---------------------------------------------------------------------------
@@ -60,10 +60,16 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The rows of the silver rebuild, as a plan (nothing written)."""
+    """The rows of the silver rebuild, materialised once in the checkpoint folder.
+
+    Jobs downstream read silver in several branches (a scalar subquery, a
+    self-join, observed and generated rows); reading one materialised copy
+    keeps the landings from being parsed once per branch, as reading the
+    stored silver table would.
+    """
     payloads = _payloads(spark, tables_dir)
     ts = run_ts or default_run_ts(payloads)
-    return clean.build_silver(bronze.latest_landings(payloads), run_ts=ts)
+    return checkpointed(clean.build_silver(bronze.latest_landings(payloads), run_ts=ts))
 
 
 def dated_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
