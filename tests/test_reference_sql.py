@@ -11,7 +11,8 @@ from thermoline.plans import analytics_queries, compare, reference_sql, table_qu
 def _jobs():
     out = []
     for name in dir(reference_sql):
-        if not name.isupper() or not isinstance(getattr(reference_sql, name), str):
+        sql = getattr(reference_sql, name)
+        if not name.isupper() or not isinstance(sql, str) or not sql.lstrip().upper().startswith(("SELECT", "WITH")):
             continue
         fn = getattr(table_queries, name.lower(), None) or getattr(analytics_queries, name.lower(), None)
         if fn is not None:
