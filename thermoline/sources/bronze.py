@@ -66,10 +66,12 @@ def land(spark: SparkSession, landings: DataFrame, bronze_path: str) -> DataFram
         merged = checkpointed(latest_landings(new.unionByName(carried)))
     else:
         merged = latest_landings(new)
-    # Rebalance lets adaptive execution split busy days and merge quiet ones,
-    # so each day gets few, evenly sized files.
+    # Range partitioning on (day, file name) balances the write tasks from a
+    # sample: a busy day is split across tasks by file name, and each task
+    # writes a contiguous run of days, so every day gets few files.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        merged.hint("rebalance", "snapshot_date")
+        merged.repartitionByRange(parts, "snapshot_date", "source_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
