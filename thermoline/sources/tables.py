@@ -72,10 +72,15 @@ class Warehouse:
         return path
 
     def _register(self, namespace: str, table: str, path: str) -> None:
+        """Name the table in the session catalog.  The Parquet folder is the
+        table; a catalog that refuses the name leaves it readable by path."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}'")
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-        spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{path}'")
+        try:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}'")
+            spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
+            spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{path}'")
+        except AnalysisException:
+            pass
 
     def exists(self, namespace: str, table: str) -> bool:
         """True when the table's folder holds a readable Parquet table."""
