@@ -15,6 +15,7 @@ def plan_text(df):
 
 @pytest.fixture(scope="module")
 def silver(spark, data_root):
+    spark.catalog.clearCache()
     payloads = read_input(spark, os.path.join(data_root, "sf0.001"), "payloads")
     return clean.build_silver(bronze.latest_landings(payloads))
 
