@@ -23,7 +23,7 @@ def as_dict(df):
     return {r.check_name: (r.violations, r.passed) for r in df.collect()}
 
 
-def test_contract_counts_nulls_and_nan(spark):
+def test_missing_value_check_counts_nulls_and_nan(spark):
     df = daily(spark, [("A", D(2024, 1, 1), 1.0, 2.0), (None, None, float("nan"), None), ("A", D(2024, 1, 1), 1.0, 2.0)])
     assert as_dict(quality.check_silver_contract(df)) == {
         "not_null_location": (1, False),

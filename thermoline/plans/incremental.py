@@ -188,7 +188,7 @@ class IncrementalRefresh:
                 merged = merged.orderBy("location", F.col("obs_date").asc_nulls_last())
             merged.write.mode("overwrite").parquet(self.path(f"gold/{name}"))
 
-    # ---- streaming driver ------------------------------------------------------------------
+    # ---- streaming run ---------------------------------------------------------------------
 
     def run(self, source_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Apply every landing file under ``source_path`` not yet processed; return silver."""

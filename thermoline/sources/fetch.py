@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from thermoline.sources.bronze import source_name
 
+# Public daily-forecast endpoint of the weather service (default of the live transport).
 SERVICE_URL = "https://api.open-meteo.com/v1/forecast"
 
 FETCHED_SCHEMA = T.StructType(
