@@ -488,3 +488,28 @@ SELECT location, CAST(CAST(day AS DATE) AS TIMESTAMP) AS obs_date, temp_max, tem
     SELECT *, row_number() OVER (PARTITION BY location, day ORDER BY fetched_at DESC, payload_id DESC, pos) AS rn
     FROM flat WHERE temp_max IS NOT NULL AND temp_min IS NOT NULL AND day IS NOT NULL
 ) WHERE rn = 1"""
+
+BRONZE_SCAN = (
+    "WITH "
+    + DOCUMENTS
+    + """
+SELECT source_name,
+       json_extract_string(payload, '$.cidade_nome') AS location,
+       CAST(json_array_length(payload, '$.daily.time') AS INTEGER) AS n_days,
+       list_min(list_transform(list_filter(json_extract_string(payload, '$.daily.time[*]'), lambda x: x IS NOT NULL),
+                               lambda x: CAST(x AS DATE))) AS first_day,
+       list_max(list_transform(list_filter(json_extract_string(payload, '$.daily.time[*]'), lambda x: x IS NOT NULL),
+                               lambda x: CAST(x AS DATE))) AS last_day,
+       CAST(len(list_filter(json_extract_string(payload, '$.daily.temperature_2m_max[*]'), lambda x: x IS NULL)) AS INTEGER)
+           AS n_null_max,
+       CAST(len(list_filter(json_extract_string(payload, '$.daily.temperature_2m_min[*]'), lambda x: x IS NULL)) AS INTEGER)
+           AS n_null_min
+FROM documents"""
+)
+
+SILVER_CSV_EXPORT = _with(
+    """SELECT location, coalesce(strftime(obs_date, '%Y-%m-%d'), '') AS obs_date,
+       CAST(temp_max AS VARCHAR) AS temp_max, CAST(temp_min AS VARCHAR) AS temp_min,
+       strftime(ingested_at, '%Y-%m-%d %H:%M:%S.%f') AS ingested_at
+FROM silver"""
+)
