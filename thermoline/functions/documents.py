@@ -124,12 +124,24 @@ def inspect(df: DataFrame, body: str, keep: list[str] | tuple[str, ...] = ()) ->
     keep = list(keep)
     stage1 = df.select(*keep, stripped(F.col(body)).alias("_text"))
     t = F.col("_text")
-    stage2 = stage1.select(
+    # The text is parsed once, wrapped in brackets as an array of documents:
+    # exactly one element means exactly one object, and the element is the
+    # parsed document.  Only when that parse fails (bad syntax, or an object of
+    # the wrong shape) is the syntax checked on its own, to tell the two apart.
+    wrapped = F.concat(F.lit("["), t, F.lit("]"))
+    stage2a = stage1.select(*keep, "_text", F.from_json(wrapped, T.ArrayType(DOCUMENT_SCHEMA)).alias("_arr"))
+    arr = F.col("_arr")
+    stage2 = stage2a.select(
         *keep,
         "_text",
-        F.from_json(t, DOCUMENT_SCHEMA).alias("_doc"),
-        F.coalesce(
-            t.startswith("{") & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1), F.lit(False)
+        F.when(F.size(arr) == 1, arr[0]).alias("_doc"),
+        (
+            t.startswith("{")
+            & F.coalesce(
+                F.when(arr.isNotNull(), F.size(arr) == 1),
+                F.json_array_length(wrapped) == 1,
+                F.lit(False),
+            )
         ).alias("is_document"),
     )
     daily = F.col("_doc")[DAILY_KEY]
