@@ -50,12 +50,13 @@ MEASURE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Verdicts of a landed file, in the order they are tested.
 VERDICTS = ("not_json", "missing_key", "null_city", "unequal_arrays", "bad_day", "bad_measure", "ok")
 
-_WS = r"^\s+|\s+$"
+# White space stripped around a body: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def stripped(body: Column) -> Column:
     """The body without surrounding white space (a byte-order mark is kept)."""
-    return F.regexp_replace(body, _WS, "")
+    return F.btrim(body, F.lit(WHITE_SPACE))
 
 
 def is_single_object(body: Column) -> Column:
