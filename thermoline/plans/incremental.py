@@ -105,7 +105,7 @@ class IncrementalRefresh:
         changed_places = self._rewrite_silver(readings, months)
         if self.gold:
             self._refresh_gold(changed_places)
-        bronze.land(spark, changed, self.path("bronze"))
+        bronze.land(spark, changed, self.path("bronze"), read_back=False)
 
     def _in_months(self, df: DataFrame, months: list) -> DataFrame:
         named = [m for m in months if m is not None]

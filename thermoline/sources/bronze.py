@@ -49,8 +49,9 @@ def latest_landings(landings: DataFrame) -> DataFrame:
     return landings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def land(spark: SparkSession, landings: DataFrame, bronze_path: str) -> DataFrame:
-    """Land responses into the bronze folder and return the documents written.
+def land(spark: SparkSession, landings: DataFrame, bronze_path: str, read_back: bool = True) -> DataFrame | None:
+    """Land responses into the bronze folder and return all bronze documents
+    (``None`` when ``read_back`` is false).
 
     Documents already in bronze for the landed days compete with the new
     landings by the same rule as :func:`latest_landings`, and the winners of
@@ -69,7 +70,8 @@ def land(spark: SparkSession, landings: DataFrame, bronze_path: str) -> DataFram
     # Range partitioning on (day, file name) balances the write tasks from a
     # sample: a busy day is split across tasks by file name, and each task
     # writes a contiguous run of days, so every day gets few files.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = int(setting) if setting.isdigit() else 200
     (
         merged.repartitionByRange(parts, "snapshot_date", "source_name")
         .write.mode("overwrite")
@@ -77,7 +79,7 @@ def land(spark: SparkSession, landings: DataFrame, bronze_path: str) -> DataFram
         .partitionBy("snapshot_date")
         .parquet(bronze_path)
     )
-    return read_documents(spark, bronze_path)
+    return read_documents(spark, bronze_path) if read_back else None
 
 
 def read_documents(spark: SparkSession, bronze_path: str, require: bool = True) -> DataFrame | None:
