@@ -74,7 +74,10 @@ def test_bronze_checks_on_empty_folder(spark, files):
     assert tuple(quality.check_bronze_alignment(empty).first()) == ("bronze_alignment", 0, True)
 
 
-@pytest.mark.parametrize("name", ["a/two.json", "a/unequal.json", "a/badday.json", "a/comma.json", "a/nodaily.json"])
+@pytest.mark.parametrize(
+    "name",
+    ["a/two.json", "a/trunc.json", "a/nocity.json", "a/unequal.json", "a/badday.json", "a/comma.json", "a/x.json", "a/nodaily.json"],
+)
 def test_flatten_fails_on_malformed_document(spark, name):
     body = dict((n, b) for n, b, _ in CASES)[name]
     df = payload_rows(spark, {"x_2024-01-05.json": body})
@@ -91,3 +94,11 @@ def test_valid_day_and_measure_patterns(spark):
     df = spark.createDataFrame([("2024-02-29", "+1.5"), ("2023-02-29", "1e5"), ("24-01-01", ".5"), ("2024-13-01", "Infinity")], "d string, m string")
     got = [(r[0], r[1]) for r in df.select(docs.valid_day(F.col("d")), docs.valid_measure(F.col("m"))).collect()]
     assert got == [(True, True), (False, True), (False, True), (False, False)]
+
+
+def test_null_day_reaches_silver_and_fails_the_null_check(spark):
+    body = '{"cidade_nome": "X", "daily": {"time": [null, "2024-01-02"], "temperature_2m_max": [30, 31], "temperature_2m_min": [20, 21]}}'
+    silver = clean.build_silver(payload_rows(spark, {"x_2024-01-05.json": body}))
+    assert silver.where("obs_date IS NULL").count() == 1
+    result = {r.check_name: r.violations for r in quality.check_silver_contract(silver).collect()}
+    assert result["not_null_obs_date"] == 1 and result["not_null_temp_max"] == 0
