@@ -74,12 +74,14 @@ def moving_average(silver: DataFrame, rows: int = 7) -> DataFrame:
     The frame counts rows, not calendar days.  Rows with a null day come last.
     The window is partitioned by location; a location holds at most one row
     per calendar day, so a partition never exceeds the length of its history.
+    Rows are range-partitioned by location once: that satisfies both the
+    window (all rows of a place together) and the served order (location,
+    then day), so the rows cross the network a single time.
     """
-    w = (
-        Window.partitionBy("location")
-        .orderBy(F.col("obs_date").asc_nulls_last())
-        .rowsBetween(-(rows - 1), Window.currentRow)
+    day = F.col("obs_date").asc_nulls_last()
+    w = Window.partitionBy("location").orderBy(day).rowsBetween(-(rows - 1), Window.currentRow)
+    return (
+        silver.repartitionByRange("location")
+        .select("location", "obs_date", "temp_max", exact_mean_over("temp_max", w).alias("moving_avg_7"))
+        .orderBy("location", day)
     )
-    return silver.select(
-        "location", "obs_date", "temp_max", exact_mean_over("temp_max", w).alias("moving_avg_7")
-    ).orderBy("location", "obs_date")
