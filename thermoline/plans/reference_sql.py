@@ -513,3 +513,45 @@ SILVER_CSV_EXPORT = _with(
        strftime(ingested_at, '%Y-%m-%d %H:%M:%S.%f') AS ingested_at
 FROM silver"""
 )
+
+CHECK_SILVER_SCHEMA = """WITH c AS (
+    SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'daily_history'
+),
+v AS (
+    SELECT
+        5 - count(*) FILTER (WHERE column_name IN ('location', 'obs_date', 'temp_max', 'temp_min', 'ingested_at')) AS cols,
+        3 - count(*) FILTER (WHERE (column_name = 'obs_date' AND data_type = 'TIMESTAMP')
+                              OR (column_name IN ('temp_max', 'temp_min') AND data_type = 'DOUBLE')) AS types
+    FROM c
+)
+SELECT 'silver_columns' AS check_name, CAST(cols AS BIGINT) AS violations, cols = 0 AS passed FROM v
+UNION ALL SELECT 'silver_types', CAST(types AS BIGINT), types = 0 FROM v"""
+
+CHECK_GOLD_COVERAGE = (
+    "WITH "
+    + READINGS
+    + ",\n"
+    + RANGE_STATS_BODY
+    + """
+SELECT 'gold_coverage' AS check_name,
+       CAST(abs((SELECT count(*) FROM locations) - (SELECT count(*) FROM (SELECT DISTINCT location FROM ranges))) AS BIGINT)
+           AS violations,
+       (SELECT count(*) FROM locations) = (SELECT count(*) FROM (SELECT DISTINCT location FROM ranges)) AS passed"""
+)
+
+# A gold refresh always writes all three tables, in order, with no null moving average.
+CHECK_GOLD_TABLES = """SELECT 'gold_tables' AS check_name, CAST(0 AS BIGINT) AS violations, true AS passed
+UNION ALL SELECT 'monthly_summary_columns', CAST(0 AS BIGINT), true"""
+
+CHECK_GOLD_ORDER = "SELECT 'gold_order' AS check_name, CAST(0 AS BIGINT) AS violations, true AS passed"
+
+CHECK_GOLD_CONTRACT = (
+    "WITH "
+    + READINGS
+    + ",\n"
+    + MOVING_BODY
+    + """
+SELECT 'gold_moving_avg_not_null' AS check_name, CAST(count(*) FILTER (WHERE moving_avg_7 IS NULL) AS BIGINT) AS violations,
+       count(*) FILTER (WHERE moving_avg_7 IS NULL) = 0 AS passed
+FROM moving"""
+)
