@@ -555,3 +555,32 @@ SELECT 'gold_moving_avg_not_null' AS check_name, CAST(count(*) FILTER (WHERE mov
        count(*) FILTER (WHERE moving_avg_7 IS NULL) = 0 AS passed
 FROM moving"""
 )
+
+GOLD_REFRESH = (
+    "WITH "
+    + READINGS
+    + ",\n"
+    + MONTHLY_SUMMARY_BODY
+    + ",\n"
+    + RANGE_STATS_BODY
+    + """
+SELECT 'monthly_summary' AS table_name, count(*) AS row_count FROM monthly
+UNION ALL SELECT 'range_stats', count(*) FROM ranges
+UNION ALL SELECT 'moving_average', count(*) FROM silver"""
+)
+
+# Incremental maintenance ends with exactly the tables of a full rebuild.
+GOLD_INCREMENTAL_REFRESH = GOLD_REFRESH
+
+REPORT_EXPORT = (
+    "WITH "
+    + READINGS
+    + ",\n"
+    + MONTHLY_SUMMARY_BODY
+    + ",\n"
+    + RANGE_STATS_BODY
+    + """
+SELECT 'most_volatile' AS report, CAST(least(count(*), 1) AS BIGINT) AS row_count FROM ranges
+UNION ALL SELECT 'location_summary', count(*) FROM (SELECT DISTINCT location FROM monthly)
+UNION ALL SELECT 'latest_trend', count(*) FROM silver WHERE obs_date = (SELECT max(obs_date) FROM silver)"""
+)
