@@ -87,7 +87,7 @@ def check_bronze_alignment(files: DataFrame) -> DataFrame:
 # ---- silver: the stored daily table ---------------------------------------------------
 
 
-def check_silver_schema(spark: SparkSession, schema: T.StructType) -> list[tuple[str, int, bool]] | DataFrame:
+def check_silver_schema(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """Required columns exist; the day and measures have the required types."""
     fields = {f.name: f.dataType for f in schema.fields}
     missing = sum(1 for c in SILVER_REQUIRED if c not in fields)
