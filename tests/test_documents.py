@@ -102,3 +102,9 @@ def test_null_day_reaches_silver_and_fails_the_null_check(spark):
     assert silver.where("obs_date IS NULL").count() == 1
     result = {r.check_name: r.violations for r in quality.check_silver_contract(silver).collect()}
     assert result["not_null_obs_date"] == 1 and result["not_null_temp_max"] == 0
+
+
+def test_content_checks_share_one_parse(files):
+    plan = quality.check_bronze_documents(files)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert {r.check_name for r in quality.check_bronze_documents(files).collect()} == {"bronze_fields", "bronze_alignment"}

@@ -67,21 +67,38 @@ def check_bronze_present(files: DataFrame) -> DataFrame:
     return _rows(_document_files(files), [("bronze_present", v, v == 0)])
 
 
-def check_bronze_fields(files: DataFrame) -> DataFrame:
-    """Every document file is one JSON object with the place, ``daily`` and its
-    three arrays as keys (a key with a null value passes)."""
+def check_bronze_documents(files: DataFrame) -> DataFrame:
+    """Both content checks of the document files from one parse of each file:
+
+    * ``bronze_fields``: every file is one JSON object with the place,
+      ``daily`` and its three arrays as keys (a key with a null value passes);
+    * ``bronze_alignment``: in every file the three arrays exist, are arrays
+      and are equally long.
+    """
     d = docs.inspect(_document_files(files), "body")
-    bad = ~(F.col("is_document") & F.col("has_city") & F.col("has_daily") & F.col("has_time") & F.col("has_max") & F.col("has_min"))
-    v = F.count_if(bad)
-    return _rows(d, [("bronze_fields", v, F.coalesce(v, F.lit(0)) == 0)])
+    keys = (
+        F.col("is_document") & F.col("has_city") & F.col("has_daily")
+        & F.col("has_time") & F.col("has_max") & F.col("has_min")
+    )
+    aligned = F.col("is_document") & F.col("arrays_present") & F.coalesce(F.col("equal_lengths"), F.lit(False))
+    fields_v, align_v = F.count_if(~keys), F.count_if(~aligned)
+    return _rows(
+        d,
+        [
+            ("bronze_fields", fields_v, F.coalesce(fields_v, F.lit(0)) == 0),
+            ("bronze_alignment", align_v, F.coalesce(align_v, F.lit(0)) == 0),
+        ],
+    )
+
+
+def check_bronze_fields(files: DataFrame) -> DataFrame:
+    """Every document file has the place name, ``daily`` and its three arrays as keys."""
+    return check_bronze_documents(files).where(F.col("check_name") == "bronze_fields")
 
 
 def check_bronze_alignment(files: DataFrame) -> DataFrame:
-    """In every document file the three arrays exist, are arrays and are equally long."""
-    d = docs.inspect(_document_files(files), "body")
-    good = F.col("is_document") & F.col("arrays_present") & F.coalesce(F.col("equal_lengths"), F.lit(False))
-    v = F.count_if(~good)
-    return _rows(d, [("bronze_alignment", v, F.coalesce(v, F.lit(0)) == 0)])
+    """In every document file the day, maximum and minimum arrays are equally long."""
+    return check_bronze_documents(files).where(F.col("check_name") == "bronze_alignment")
 
 
 # ---- silver: the stored daily table ---------------------------------------------------

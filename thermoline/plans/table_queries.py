@@ -312,8 +312,7 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, _ = _built_gold(spark, tables_dir)
     results = [
         quality.check_bronze_present(files),
-        quality.check_bronze_fields(files),
-        quality.check_bronze_alignment(files),
+        quality.check_bronze_documents(files),
         check_silver_schema(spark, tables_dir),
         quality.check_silver_contract(history),
         quality.check_silver_unique(history),
