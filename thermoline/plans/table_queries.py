@@ -142,7 +142,7 @@ def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the drop folder: accepted files become bronze rows, the rest are
     quarantined with their verdict.  Returns the accepted files."""
     root = fresh_dir(spark, "landing")
-    accepted, quarantined = landings.split_files(_files(spark, tables_dir))
+    accepted, quarantined = landings.split_files(_files(spark, tables_dir), materialise=True)
     wh = Warehouse(spark, root, register=False)
     wh.replace(accepted, "bronze", "landed_files")
     wh.replace(quarantined, "quarantine", "landed_files")
