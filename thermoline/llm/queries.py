@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from thermoline.llm import chat, exact, jaccard, language, mixing, packing, passages, quality, rules, warc
 from thermoline.sources.tables import fresh_dir, read_input
 
-#: Shares of tokens aimed at; topics stay as they are but for the largest one.
-MIX = {
-    "source": {"src0": 0.3},
-    "lang": {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13},
-    "topic": {"0": 0.5},
-}
-
 
 def held_out() -> Column:
     """Whether a document is kept from learning, by the checksum of its id."""
@@ -74,5 +67,6 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """The documents' draws for the shares in ``MIX``."""
-    return mixing.mixed_sample(mixing.with_topics(docs, mixing.learn_topics(docs)).checkpoint(), MIX)
+    """The documents' draws for a mix in which large sources, languages and topics weigh less than they do."""
+    rows = mixing.with_topics(docs, mixing.learn_topics(docs)).checkpoint()
+    return mixing.mixed_sample(rows, mixing.tempered(rows, ("source", "lang", "topic")))
