@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from thermoline.llm.graph import components
 from thermoline.llm.jaccard import GROUP, SMALL, joined, passes, slot_filter
-from thermoline.llm.text import mixed, shingles, words
+from thermoline.llm.text import mixed, shingles, windowed, words
 
 #: Shingles of which one starts a paragraph, and shingles in a paragraph.
 WINDOW = 24
@@ -48,8 +48,11 @@ def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     s = shingles(hashes)
     if len(s) < PARAGRAPH:
         return np.zeros(0, np.int64), np.zeros((0, PARAGRAPH), np.uint64)
-    view = np.lib.stride_tricks.sliding_window_view(s, min(WINDOW, len(s)))
-    starts = np.unique(np.arange(len(view)) + view.argmin(axis=1))
+    size = min(WINDOW, len(s))
+    low = windowed(s, size, np.minimum)
+    # A shingle is the smallest of some window when no window around it has only smaller ones.
+    around = np.concatenate([np.zeros(size - 1, np.uint64), low, np.zeros(size - 1, np.uint64)])
+    starts = np.flatnonzero(windowed(around, size, np.maximum) == s)
     starts = np.unique(np.minimum(starts, len(s) - PARAGRAPH))
     return starts, s[starts[:, None] + np.arange(PARAGRAPH)]
 
