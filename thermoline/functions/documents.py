@@ -37,8 +37,13 @@ DOCUMENT_SCHEMA = T.StructType(
                 ]
             ),
         ),
+        T.StructField("_end", T.BooleanType()),
     ]
 )
+# Put behind a body, inside brackets: only a body that is one whole JSON value
+# leaves it the second of two elements.
+END_MARK = '{"_end":true}'
+STRICT = {"allowSingleQuotes": "false"}
 
 # A day is written yyyy-MM-dd and must be a real calendar date.
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -59,20 +64,6 @@ def stripped(body: Column) -> Column:
     return F.btrim(body, F.lit(WHITE_SPACE))
 
 
-def is_single_object(body: Column) -> Column:
-    """True when the body, after surrounding white space, is exactly one JSON object.
-
-    Spark's JSON functions stop after the first value and ignore whatever
-    follows, so the text is wrapped in brackets: a second document or trailing
-    junk then makes the array invalid and its length null.
-    """
-    t = stripped(body)
-    return F.coalesce(
-        t.startswith("{") & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1),
-        F.lit(False),
-    )
-
-
 def valid_day(day: Column) -> Column:
     """A non-null text that is a real calendar date written yyyy-MM-dd."""
     return day.rlike(DAY_PATTERN) & day.try_cast("date").isNotNull()
@@ -98,6 +89,7 @@ def _has_key(obj_text: Column, key: str) -> Column:
 
 INSPECT_COLUMNS = [
     "verdict",
+    "defect",
     "city",
     "times",
     "maxs",
@@ -125,22 +117,21 @@ def inspect(df: DataFrame, body: str, keep: list[str] | tuple[str, ...] = ()) ->
     keep = list(keep)
     stage1 = df.select(*keep, stripped(F.col(body)).alias("_text"))
     t = F.col("_text")
-    # The text is parsed once, wrapped in brackets as an array of documents:
-    # exactly one element means exactly one object, and the element is the
-    # parsed document.  Only when that parse fails (bad syntax, or an object of
+    # The text is parsed once, as the first element of an array that ends in a
+    # marker: with exactly these two elements the text is exactly one object.  Only when that parse fails (bad syntax, or an object of
     # the wrong shape) is the syntax checked on its own, to tell the two apart.
-    wrapped = F.concat(F.lit("["), t, F.lit("]"))
-    stage2a = stage1.select(*keep, "_text", F.from_json(wrapped, T.ArrayType(DOCUMENT_SCHEMA)).alias("_arr"))
+    wrapped = F.concat(F.lit("["), t, F.lit(f",{END_MARK}]"))
+    stage2a = stage1.select(*keep, "_text", F.from_json(wrapped, T.ArrayType(DOCUMENT_SCHEMA), STRICT).alias("_arr"))
     arr = F.col("_arr")
     stage2 = stage2a.select(
         *keep,
         "_text",
-        F.when(F.size(arr) == 1, arr[0]).alias("_doc"),
+        F.when(F.size(arr) == 2, arr[0]).alias("_doc"),
         (
             t.startswith("{")
             & F.coalesce(
-                F.when(arr.isNotNull(), F.size(arr) == 1),
-                F.json_array_length(wrapped) == 1,
+                F.when(arr.isNotNull(), (F.size(arr) == 2) & F.coalesce(F.get(arr, F.lit(1))["_end"], F.lit(False))),
+                F.try_variant_get(F.try_parse_json(wrapped), "$[1]._end", "boolean"),
                 F.lit(False),
             )
         ).alias("is_document"),
@@ -185,18 +176,19 @@ def inspect(df: DataFrame, body: str, keep: list[str] | tuple[str, ...] = ()) ->
         ).alias("_bad_measure"),
     )
     arrays_ok = F.col("has_daily") & F.col("_arrays")
-    verdict = (
-        F.when(~F.col("is_document"), F.lit("not_json"))
-        .when(~(F.col("has_city") & arrays_ok), F.lit("missing_key"))
-        .when(city.isNull(), F.lit("null_city"))
-        .when(~F.col("equal_lengths"), F.lit("unequal_arrays"))
+    broken = F.when(~F.col("is_document"), F.lit("not_json")).when(~(F.col("has_city") & arrays_ok), F.lit("missing_key"))
+    # What is wrong apart from a null place name.
+    defect = (
+        broken.when(~F.col("equal_lengths"), F.lit("unequal_arrays"))
         .when(F.col("_bad_day"), F.lit("bad_day"))
         .when(F.col("_bad_measure"), F.lit("bad_measure"))
         .otherwise(F.lit("ok"))
     )
+    verdict = broken.when(city.isNull(), F.lit("null_city")).otherwise(defect)
     return stage4.select(
         *keep,
         verdict.alias("verdict"),
+        defect.alias("defect"),
         "city",
         "times",
         "maxs",

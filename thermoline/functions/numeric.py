@@ -16,8 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VALUE_SCALE = 3
-VALUE_TYPE = T.DecimalType(18, VALUE_SCALE)
+VALUE_SCALE = 9
+VALUE_TYPE = T.DecimalType(22, VALUE_SCALE)
 
 
 def _col(c: Column | str) -> Column:
@@ -51,8 +51,8 @@ def exact_sum(c: Column | str) -> Column:
 def exact_mean(c: Column | str, digits: int = 1) -> Column:
     """Aggregate: exact mean of the non-null values, rounded half away from zero.
 
-    ``sum / count`` in decimal keeps 13 fractional digits, far below the
-    distance between any mean of three-decimal values and a rounding tie.
+    ``sum / count`` in decimal keeps 15 fractional digits, so stored values are
+    never rounded before the mean is.
     """
     d = exact(c)
     return round_decimal(F.sum(d) / F.count(d), digits)

@@ -18,7 +18,7 @@ from thermoline.functions import documents as docs
 READING_COLUMNS = ["source_name", "pos", "location", "day", "temp_max", "temp_min"]
 
 
-def _guarded(value: Column, verdict: Column, name: Column) -> Column:
+def _guarded(value: Column, defect: Column, name: Column) -> Column:
     """``value`` for a usable document, else a job failure naming the file and the defect.
 
     A document with a null place name is let through (its readings carry a
@@ -26,8 +26,8 @@ def _guarded(value: Column, verdict: Column, name: Column) -> Column:
     the projection rather than in a filter, so the optimizer cannot push it
     below the parse and evaluate the parse twice.
     """
-    return F.when(verdict.isin("ok", "null_city"), value).otherwise(
-        F.raise_error(F.concat(F.lit("malformed document "), F.coalesce(name, F.lit("?")), F.lit(": "), verdict))
+    return F.when(defect == "ok", value).otherwise(
+        F.raise_error(F.concat(F.lit("malformed document "), F.coalesce(name, F.lit("?")), F.lit(": "), defect))
     )
 
 
@@ -41,7 +41,7 @@ def flatten_daily(documents: DataFrame, body: str = "payload", keep: tuple[str,
     give no rows.  A malformed document fails the job.
     """
     parsed = docs.inspect(documents, body, keep=("source_name", *keep))
-    zipped = _guarded(F.arrays_zip("times", "maxs", "mins"), F.col("verdict"), F.col("source_name"))
+    zipped = _guarded(F.arrays_zip("times", "maxs", "mins"), F.col("defect"), F.col("source_name"))
     exploded = parsed.select(
         "source_name",
         *keep,

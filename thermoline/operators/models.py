@@ -26,14 +26,17 @@ MONTHS = list(range(1, 13))
 PLAUSIBLE = (-90.0, 60.0)
 
 
-def climate_clusters(daily: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def climate_clusters(
+    daily: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50, plausible: tuple[float, float] = PLAUSIBLE
+) -> DataFrame:
     """Group places into ``k`` climate types by k-means over their twelve
     monthly mean maxima and minima (all years).
 
-    A month without data takes the place's mean over the months it has.
+    Days with a measure outside ``plausible`` are left out.  A month without data takes the place's mean over the months it has.
     Returns ``location, cluster, months, annual_max, annual_min``.
     """
-    normals = climate_normals(daily)
+    usable = F.col("temp_max").between(*plausible) & F.col("temp_min").between(*plausible)
+    normals = climate_normals(daily.where(usable))
     wide = normals.groupBy("location").pivot("month_of_year", MONTHS).agg(
         F.first("avg_max").alias("max"), F.first("avg_min").alias("min")
     )

@@ -102,9 +102,12 @@ class IncrementalRefresh:
         months = [r.month for r in touched.select("month").distinct().collect()]
 
         readings = self._rewrite_readings(added, changed, months)
-        changed_places = self._rewrite_silver(readings, months)
+        self._rewrite_silver(readings, months)
         if self.gold:
-            self._refresh_gold(changed_places)
+            # Places come from the documents, not from a comparison with the
+            # stored rows: after a stop between the two writes, a rerun would
+            # find silver already up to date and leave gold behind.
+            self._refresh_gold(touched.select("location").distinct())
         bronze.land(spark, changed, self.path("bronze"), read_back=False)
 
     def _in_months(self, df: DataFrame, months: list) -> DataFrame:
@@ -148,28 +151,23 @@ class IncrementalRefresh:
         self._overwrite(rows.unionByName(self._placeholders(rows, months, READING_COLUMNS, rows)), "readings")
         return rows
 
-    def _rewrite_silver(self, readings: DataFrame, months: list) -> DataFrame:
-        """Re-select winners for the touched months; return places whose rows changed."""
+    def _rewrite_silver(self, readings: DataFrame, months: list) -> None:
+        """Re-select winners for the touched months."""
         winners = clean.stamp(clean.dedup_readings(readings), self.run_ts)
         rows = winners.select(*schemas.DAILY_COLUMNS, _month(F.date_format("obs_date", "yyyy-MM-dd")).alias("month"),
                               F.lit(True).alias("live"))
         rows = checkpointed(rows)
-        before = self._read("silver")
-        if before is not None:
-            old = self._in_months(before.where("live"), months).select("location", "obs_date", "temp_max", "temp_min")
-            new = rows.select("location", "obs_date", "temp_max", "temp_min")
-            diff = old.exceptAll(new).unionByName(new.exceptAll(old))
-            changed_places = checkpointed(diff.select("location").distinct())
-        else:
-            changed_places = checkpointed(rows.select("location").distinct())
         self._overwrite(rows.unionByName(self._placeholders(rows, months, SILVER_COLUMNS, rows)), "silver")
-        return changed_places
 
     def _refresh_gold(self, changed_places: DataFrame) -> None:
-        """Recompute gold rows of the changed places and merge with the others."""
+        """Recompute gold rows of the changed places and merge with the others.
+
+        A gold table that can't be read, as on the first run or after a stop
+        during its write, is rebuilt from all places.
+        """
         silver = self.silver()
         affected = silver.join(changed_places, silver["location"].eqNullSafe(changed_places["location"]), "left_semi")
-        fresh = refresh.gold_tables(affected)
+        fresh, whole = refresh.gold_tables(affected), refresh.gold_tables(silver)
         for name, df in fresh.items():
             try:
                 current = self.gold_table(name)
@@ -178,7 +176,7 @@ class IncrementalRefresh:
                 )
                 merged = others.unionByName(df)
             except AnalysisException:
-                merged = df
+                merged = whole[name]
             merged = checkpointed(merged)
             if name == "range_stats":
                 merged = merged.orderBy(F.col("avg_range").desc(), F.col("location").asc())

@@ -115,7 +115,7 @@ def report_export(spark: SparkSession, warehouse: Warehouse, export_root: str) -
                 for c, t in df.dtypes
             ]
         )
-        write_csv(text, path)
+        write_csv(text, path, one_file=True)
         back = read_csv_text(spark, path, text.columns)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
     out = counts[0]

@@ -8,6 +8,7 @@ a run replaces only the days it landed (dynamic partition overwrite).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,12 +91,15 @@ def read_documents(spark: SparkSession, bronze_path: str, require: bool = True)
     """
     try:
         df = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
-        empty = df.select("source_name").limit(1).count() == 0
-    except Exception as exc:
+    except AnalysisException as exc:
+        # Only a missing folder means that nothing has landed; any other error
+        # could hide documents that a merge would then overwrite.
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         if require:
             raise FileNotFoundError(f"no bronze documents under {bronze_path}") from exc
         return None
-    if empty:
+    if not df.select("source_name").take(1):
         if require:
             raise FileNotFoundError(f"no bronze documents under {bronze_path}")
         return None

@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, one_file: bool = False) -> None:
+    """Write ``df``; ``one_file`` is for results of a bounded size."""
     (
-        df.write.mode("overwrite")
+        (df.coalesce(1) if one_file else df).write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

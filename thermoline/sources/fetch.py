@@ -95,11 +95,12 @@ def fetch_payloads(requests: DataFrame, transport: Transport | None = None, conc
     return requests.repartition(concurrency).mapInPandas(fetch, FETCHED_SCHEMA)
 
 
-def as_landings(fetched: DataFrame, run_date: dt.date, first_id: int = 0) -> DataFrame:
+def as_landings(fetched: DataFrame, run_date: dt.date) -> DataFrame:
     """Landing rows for the bronze layer: file name ``<slug>_<run date>.json``."""
     day = F.lit(run_date).cast("date")
     return fetched.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).alias("payload_id"),
+        # Equal ids mean copies of one landing, so they differ between runs too.
+        F.xxhash64("location", "fetched_at", "payload").alias("payload_id"),
         "location",
         source_name(F.col("location"), day).alias("source_name"),
         day.alias("snapshot_date"),
