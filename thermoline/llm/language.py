@@ -130,10 +130,12 @@ def labelled(scores: list[np.ndarray], switch: float = SWITCH) -> list[np.ndarra
     order = np.argsort([-len(s) for s in scores], kind="stable")
     lengths = np.array([len(scores[k]) for k in order])
     longest = int(lengths[0]) if len(lengths) else 0
+    if not longest:
+        return [np.zeros(0, np.int16) for _ in scores]
     # Step t of all texts that have one lies at steps[t]: its texts are the first ones in order.
     active = np.searchsorted(-lengths, -np.arange(longest), "left")
     begin = np.concatenate([[0], np.cumsum(active)]).astype(np.int64)
-    width = scores[0].shape[1] if scores else 0
+    width = scores[0].shape[1]
     steps = np.zeros((int(begin[-1]), width), np.float32)
     for row, k in enumerate(order):
         steps[begin[: lengths[row]] + row] = scores[k]
