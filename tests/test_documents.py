@@ -50,7 +50,8 @@ def test_verdicts(files):
 
 
 def test_ingest_split(files):
-    accepted, quarantined = landings.split_files(files)
+    sorted_out = landings.classify_files(files)
+    accepted, quarantined = sorted_out.where("zone = 'bronze'"), sorted_out.where("zone = 'quarantine'")
     ok = {r.file_name: (r.location, r.n_days) for r in accepted.collect()}
     assert ok["a/ok.json"] == ("Vila X", 2)
     assert ok["a/indented.json"] == ("São", 0)

@@ -118,8 +118,9 @@ def inspect(df: DataFrame, body: str, keep: list[str] | tuple[str, ...] = ()) ->
     stage1 = df.select(*keep, stripped(F.col(body)).alias("_text"))
     t = F.col("_text")
     # The text is parsed once, as the first element of an array that ends in a
-    # marker: with exactly these two elements the text is exactly one object.  Only when that parse fails (bad syntax, or an object of
-    # the wrong shape) is the syntax checked on its own, to tell the two apart.
+    # marker: with exactly these two elements the text is exactly one object.
+    # Only when that parse fails (bad syntax, or an object of the wrong shape)
+    # is the syntax checked on its own, to tell the two apart.
     wrapped = F.concat(F.lit("["), t, F.lit(f",{END_MARK}]"))
     stage2a = stage1.select(*keep, "_text", F.from_json(wrapped, T.ArrayType(DOCUMENT_SCHEMA), STRICT).alias("_arr"))
     arr = F.col("_arr")
@@ -155,6 +156,12 @@ def inspect(df: DataFrame, body: str, keep: list[str] | tuple[str, ...] = ()) ->
     def is_array(arr: Column, key: str) -> Column:
         return arr.isNotNull() | F.json_array_length(F.get_json_object(t, f"$.{DAILY_KEY}.{key}")).isNotNull()
 
+    def number_in_text(arr: Column, key: str) -> Column:
+        # Only JSON numbers may have an exponent; in the parsed array, text and
+        # numbers look alike, so the quotes are sought in the body.
+        quoted = F.get_json_object(t, f"$.{DAILY_KEY}.{key}").rlike('"[^"]*[eE][^"]*"')
+        return F.exists(arr, lambda v: v.isNotNull() & v.rlike("[eE]")) & quoted
+
     stage4 = stage3.select(
         *keep,
         "is_document",
@@ -173,6 +180,8 @@ def inspect(df: DataFrame, body: str, keep: list[str] | tuple[str, ...] = ()) ->
         (
             F.exists(maxs, lambda v: v.isNotNull() & ~F.coalesce(valid_measure(v), F.lit(False)))
             | F.exists(mins, lambda v: v.isNotNull() & ~F.coalesce(valid_measure(v), F.lit(False)))
+            | number_in_text(maxs, MAX_KEY)
+            | number_in_text(mins, MIN_KEY)
         ).alias("_bad_measure"),
     )
     arrays_ok = F.col("has_daily") & F.col("_arrays")

@@ -64,23 +64,24 @@ def complete_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("temp_max").isNotNull() & F.col("temp_min").isNotNull())
 
 
-def dedup_readings(readings: DataFrame, keep: str = "first") -> DataFrame:
+def dedup_readings(readings: DataFrame, keep: str = "first", origin: tuple[str, ...] = ()) -> DataFrame:
     """One reading per (location, day).
 
     ``keep="first"``: the reading from the smallest ``source_name`` (binary
     order, i.e. the oldest snapshot of a place), then the lowest position.
     ``keep="latest"``: the greatest ``source_name``, then the lowest position.
-    All null days of one location form one key.
+    All null days of one location form one key.  Columns named in ``origin``
+    decide between equal source names, and are kept.
 
     A grouped ``min``/``max`` of a struct is used rather than a window: it is a
     plain aggregation with a map-side partial step, so the many overlapping
     snapshots of the same day are reduced before the shuffle.
     """
     if keep == "first":
-        order = F.struct("source_name", "pos", "temp_max", "temp_min")
+        order = F.struct("source_name", *origin, "pos", "temp_max", "temp_min")
         best = F.min(order)
     elif keep == "latest":
-        order = F.struct(F.col("source_name"), (-F.col("pos")).alias("neg_pos"), "temp_max", "temp_min", "pos")
+        order = F.struct("source_name", *origin, (-F.col("pos")).alias("neg_pos"), "temp_max", "temp_min", "pos")
         best = F.max(order)
     else:
         raise ValueError(f"keep must be 'first' or 'latest', not {keep!r}")
@@ -91,6 +92,7 @@ def dedup_readings(readings: DataFrame, keep: str = "first") -> DataFrame:
         F.col("_w.temp_min").alias("temp_min"),
         F.col("_w.source_name").alias("source_name"),
         F.col("_w.pos").alias("pos"),
+        *[F.col("_w")[c].alias(c) for c in origin],
     )
 
 
@@ -105,7 +107,7 @@ def run_timestamp(run_ts: dt.datetime | None) -> Column:
     return F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def stamp(deduped: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+def stamp(deduped: DataFrame, run_ts: dt.datetime | None = None, origin: tuple[str, ...] = ()) -> DataFrame:
     """Silver rows: the day at midnight and one ingestion time for the whole run."""
     ts = run_timestamp(run_ts)
     return deduped.select(
@@ -114,9 +116,13 @@ def stamp(deduped: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
         "temp_max",
         "temp_min",
         ts.alias("ingested_at"),
+        *origin,
     )
 
 
-def build_silver(documents: DataFrame, run_ts: dt.datetime | None = None, keep: str = "first") -> DataFrame:
-    """Bronze documents to silver rows (location, obs_date, temp_max, temp_min, ingested_at)."""
-    return stamp(dedup_readings(complete_readings(flatten_daily(documents)), keep=keep), run_ts)
+def build_silver(
+    documents: DataFrame, run_ts: dt.datetime | None = None, keep: str = "first", origin: tuple[str, ...] = ()
+) -> DataFrame:
+    """Bronze documents to silver rows (location, obs_date, temp_max, temp_min, ingested_at, *origin)."""
+    readings = complete_readings(flatten_daily(documents, keep=origin))
+    return stamp(dedup_readings(readings, keep, origin), run_ts, origin)

@@ -221,5 +221,12 @@ def check_gold_coverage(range_stats: DataFrame, expected: int | Column) -> DataF
     return _rows(distinct, [("gold_coverage", v, v == 0)])
 
 
+def gold_not_built(spark: SparkSession) -> DataFrame:
+    """The gold checks' rows when the gold tables could not be built: all fail."""
+    lacking = {"gold_tables": len(GOLD_TABLES), "monthly_summary_columns": len(MONTHLY_COLUMNS)}
+    names = [*lacking, "gold_order", "gold_moving_avg_not_null", "gold_coverage"]
+    return _from_values(spark, [(n, lacking.get(n, 0), False) for n in names])
+
+
 def union_all(results: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, results)

@@ -8,6 +8,7 @@ landed payloads, the stored ``daily_history`` table, or the catalogue.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermoline.operators import clean, climate, fit, history, metrics, revisions, series, spatial
 from thermoline.plans.table_queries import _history, _locations, _payloads, dated_silver, silver_rows
@@ -52,7 +53,7 @@ def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.gap_fill(dated_silver(spark, tables_dir))
+    return series.gap_fill(dated_silver(spark, tables_dir, stored=True))
 
 
 def monthly_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +78,12 @@ def nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neighbor_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     nn = spatial.nearest_neighbors(_locations(spark, tables_dir))
-    return spatial.neighbor_outliers(dated_silver(spark, tables_dir), nn)
+    return spatial.neighbor_outliers(dated_silver(spark, tables_dir, stored=True), nn)
 
 
 def _dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = bronze.latest_landings(_payloads(spark, tables_dir))
-    return checkpointed(clean.complete_readings(clean.flatten_daily(docs, keep=("snapshot_date",))))
+    return clean.complete_readings(clean.flatten_daily(docs, keep=("snapshot_date",)))
 
 
 def reading_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,23 +91,41 @@ def reading_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revisions.forecast_error(_dated_readings(spark, tables_dir))
+    # Stored, since observed and forecast readings are taken from it separately.
+    return revisions.forecast_error(checkpointed(_dated_readings(spark, tables_dir)))
 
 
 def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge stored history into the rebuilt rows and write the merged table,
     replacing the old one; return the stored merge."""
-    merged = history.history_merge(dated_silver(spark, tables_dir), _history(spark, tables_dir))
+    merged = history.history_merge(dated_silver(spark, tables_dir, stored=True), _history(spark, tables_dir))
     wh = Warehouse(spark, fresh_dir(spark, "warehouse"), register=False)
     wh.replace(merged, "silver", "daily_merged")
     return wh.read("silver", "daily_merged")
 
 
 def history_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = history.history_merge(dated_silver(spark, tables_dir), _history(spark, tables_dir))
+    merged = history.history_merge(dated_silver(spark, tables_dir, stored=True), _history(spark, tables_dir))
     return metrics.monthly_summary(merged)
 
 
+def history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the repaired daily table and, apart from it, the unusable rows with
+    their reason; return the repaired table."""
+    judged = history.judged_history(_history(spark, tables_dir), _locations(spark, tables_dir))
+    wh = Warehouse(spark, fresh_dir(spark, "history"), register=False)
+    wh.replace(judged.where(F.col("reason").isNotNull()), "quarantine", "daily_history")
+    wh.replace(history.repaired_history(judged), "silver", "daily_history")
+    return wh.read("silver", "daily_history")
+
+
+def monthly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = history.judged_history(_history(spark, tables_dir), _locations(spark, tables_dir))
+    return history.monthly_departures(
+        silver_rows(spark, tables_dir, keep="latest"), history.repaired_history(judged)
+    )
+
+
 def silver_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.silver_diff(dated_silver(spark, tables_dir), _history(spark, tables_dir))
 
@@ -114,12 +133,14 @@ def silver_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from thermoline.operators import models
 
-    return models.climate_clusters(dated_silver(spark, tables_dir))
+    # The newest readings: older ones may be forecasts.
+    return models.climate_clusters(dated_silver(spark, tables_dir, keep="latest"))
 
 
 def next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast model trained on the full history: stored daily rows merged with the rebuild."""
     from thermoline.operators import models
 
-    merged = history.history_merge(dated_silver(spark, tables_dir), _history(spark, tables_dir))
+    newest = dated_silver(spark, tables_dir, stored=True, keep="latest")
+    merged = history.history_merge(newest, _history(spark, tables_dir))
     return models.next_day_forecast(merged)

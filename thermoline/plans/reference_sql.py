@@ -584,3 +584,34 @@ SELECT 'most_volatile' AS report, CAST(least(count(*), 1) AS BIGINT) AS row_coun
 UNION ALL SELECT 'location_summary', count(*) FROM (SELECT DISTINCT location FROM monthly)
 UNION ALL SELECT 'latest_trend', count(*) FROM silver WHERE obs_date = (SELECT max(obs_date) FROM silver)"""
 )
+
+HISTORY_REPAIR = """WITH folded AS (
+    SELECT lower(trim(location, ' ')) AS name, count(DISTINCT location) AS n, min(location) AS place
+    FROM locations GROUP BY 1
+), named AS (
+    SELECT coalesce(e.location, CASE WHEN f.n = 1 THEN f.place END) AS place, h.obs_date, h.ingested_at,
+           CASE WHEN h.temp_max < h.temp_min THEN h.temp_min ELSE h.temp_max END AS hi,
+           CASE WHEN h.temp_max < h.temp_min THEN h.temp_max ELSE h.temp_min END AS lo
+    FROM daily_history h
+    LEFT JOIN (SELECT DISTINCT location FROM locations) e ON h.location = e.location
+    LEFT JOIN folded f ON lower(trim(h.location, ' ')) = f.name
+)
+SELECT place AS location, obs_date, hi AS temp_max, lo AS temp_min, ingested_at FROM named
+WHERE place IS NOT NULL AND obs_date IS NOT NULL AND NOT isnan(hi) AND NOT isnan(lo)
+  AND hi > -10 AND hi < 50 AND lo > -10
+QUALIFY row_number() OVER (PARTITION BY place, obs_date ORDER BY ingested_at DESC, hi DESC, lo DESC) = 1"""
+
+MONTHLY_DEPARTURES = f"""WITH latest AS ({SILVER_LATEST_REVISION}), repaired AS ({HISTORY_REPAIR}),
+normals AS (
+    SELECT location, month(obs_date) AS m, count(*) AS n,
+           sum(CAST(temp_max AS DECIMAL(18, 3))) AS hi, sum(CAST(temp_min AS DECIMAL(18, 3))) AS lo
+    FROM repaired GROUP BY 1, 2
+), months AS (
+    SELECT location, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS n,
+           sum(CAST(temp_max AS DECIMAL(18, 3))) AS hi, sum(CAST(temp_min AS DECIMAL(18, 3))) AS lo
+    FROM latest WHERE obs_date IS NOT NULL AND temp_max > -10 AND temp_max < 50 AND temp_min > -10 GROUP BY 1, 2
+)
+SELECT a.location, a.month, a.n AS n_days, b.n AS normal_days,
+       round(CAST(a.hi * b.n - b.hi * a.n AS DOUBLE) / (a.n * b.n), 1) AS max_departure,
+       round(CAST(a.lo * b.n - b.lo * a.n AS DOUBLE) / (a.n * b.n), 1) AS min_departure
+FROM months a JOIN normals b ON a.location = b.location AND month(a.month) = b.m"""

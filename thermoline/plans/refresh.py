@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.operators import clean, metrics, reports
-from thermoline.sources import bronze
+from thermoline.functions import documents as docs
+from thermoline.operators import clean, landings, metrics, reports
+from thermoline.sources import bronze, fetch
 from thermoline.sources.csv_export import read_csv_text, write_csv
-from thermoline.sources.tables import Warehouse
+from thermoline.sources.tables import Warehouse, checkpointed
 
 SILVER = ("silver", "daily")
 GOLD_NAMESPACE = "gold"
@@ -27,14 +28,16 @@ def silver_refresh(
     export_root: str,
     run_ts: dt.datetime,
     keep: str = "first",
+    origin: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rebuild the silver daily table from all bronze documents.
 
     Replaces ``silver.daily`` and writes a dated CSV copy under
     ``export_root``.  A malformed document fails the job while the table is
-    being written.  Returns the stored table.
+    being written.  ``origin`` names document columns that settle equal file
+    names and are kept in the table.  Returns the stored table.
     """
-    silver = clean.build_silver(documents, run_ts=run_ts, keep=keep)
+    silver = clean.build_silver(documents, run_ts=run_ts, keep=keep, origin=origin)
     warehouse.replace(silver, *SILVER)
     stored = warehouse.read(*SILVER)
     export_silver_csv(stored, export_root, run_ts)
@@ -124,18 +127,24 @@ def report_export(spark: SparkSession, warehouse: Warehouse, export_root: str) -
     return out
 
 
-def full_refresh(
+def land_answers(
     spark: SparkSession,
-    landings: DataFrame,
+    requests: DataFrame,
     bronze_path: str,
-    warehouse: Warehouse,
-    export_root: str,
-    run_ts: dt.datetime,
-) -> DataFrame:
-    """Land responses, rebuild silver from all of bronze, then rebuild gold."""
-    documents = bronze.land(spark, landings, bronze_path)
-    stored_silver = silver_refresh(spark, documents, warehouse, export_root, run_ts)
-    return gold_refresh(spark, stored_silver, warehouse)
+    run_date: dt.date,
+    transport: fetch.Transport | None = None,
+    concurrency: int = 8,
+    portion: int = 1000,
+) -> None:
+    """Fetch every request and land each response as ``<slug>_<run date>.json``.
+
+    About ``portion`` requests are fetched and landed at a time.  When the run
+    stops, what earlier portions landed stays.
+    """
+    portions = -(-requests.count() // portion)
+    for k in range(portions):
+        part = requests.where(F.pmod(F.xxhash64("location"), F.lit(portions)) == k)
+        bronze.append(fetch.as_landings(fetch.fetch_payloads(part, transport, concurrency), run_date), bronze_path)
 
 
 def extract_run(
@@ -143,27 +152,91 @@ def extract_run(
     requests: DataFrame,
     bronze_path: str,
     run_date: dt.date,
-    transport=None,
+    transport: fetch.Transport | None = None,
     concurrency: int = 8,
+    portion: int = 1000,
 ) -> DataFrame:
-    """Fetch every request and land the tagged responses as bronze documents
-    named ``<slug>_<run date>.json``; return the bronze documents.
+    """Fetch and land every request; return all bronze documents.  A second run
+    on the same day replaces the documents of the first."""
+    land_answers(spark, requests, bronze_path, run_date, transport, concurrency, portion)
+    return bronze.latest_landings(bronze.read_documents(spark, bronze_path))
 
-    The fetched rows are checkpointed before landing, so each place is called
-    once even if later stages are recomputed, and a failed fetch lands
-    nothing.
-    """
-    from thermoline.sources import fetch
-    from thermoline.sources.tables import checkpointed
 
-    fetched = checkpointed(fetch.fetch_payloads(requests, transport, concurrency))
-    return bronze.land(spark, fetch.as_landings(fetched, run_date), bronze_path)
+def fetch_restart(
+    spark: SparkSession,
+    requests: DataFrame,
+    bronze_path: str,
+    run_date: dt.date,
+    transport: fetch.Transport | None = None,
+    concurrency: int = 8,
+    portion: int = 1000,
+) -> DataFrame:
+    """Finish a stopped run: fetch and land only places without a landing for ``run_date``.
+
+    Returns one row per request: ``location``, ``fetched`` (false if it had
+    landed before) and ``n_days``, the days in its newest response of that date.
+    """
+    day = F.lit(run_date)
+    landed = bronze.read_documents(spark, bronze_path, require=False)
+    missing = requests if landed is None else landings.not_landed(requests, landed, day)
+    # Kept, since landing changes what is missing.
+    missing = checkpointed(missing)
+    land_answers(spark, missing, bronze_path, run_date, transport, concurrency, portion)
+    documents = bronze.read_documents(spark, bronze_path).where(F.col("snapshot_date") == day)
+    days = (
+        docs.inspect(documents, "payload", keep=("location", "fetched_at", "payload_id"))
+        .groupBy("location")
+        .agg(F.max_by(F.size("times"), F.struct("fetched_at", "payload_id")).alias("n_days"))
+    )
+    return (
+        requests.select("location")
+        .join(missing.select("location", F.lit(True).alias("_new")), "location", "left")
+        .join(days, "location", "left")
+        .select("location", F.coalesce("_new", F.lit(False)).alias("fetched"), "n_days")
+    )
 
 
-def refresh_from_bronze(
-    spark: SparkSession, bronze_path: str, warehouse: Warehouse, export_root: str, run_ts: dt.datetime
+def full_refresh(
+    spark: SparkSession,
+    requests: DataFrame,
+    bronze_path: str,
+    warehouse: Warehouse,
+    export_root: str,
+    run_ts: dt.datetime,
+    run_date: dt.date | None = None,
+    transport: fetch.Transport | None = None,
+    concurrency: int = 8,
 ) -> DataFrame:
-    """Rebuild silver from every bronze document, then gold; return gold counts."""
-    documents = bronze.read_documents(spark, bronze_path)
+    """Fetch and land every place, rebuild silver from all of bronze, then gold.
+
+    ``run_date`` names the landed documents (default: the day of ``run_ts``).
+    Returns the gold row counts.
+    """
+    documents = extract_run(spark, requests, bronze_path, run_date or run_ts.date(), transport, concurrency)
     stored_silver = silver_refresh(spark, documents, warehouse, export_root, run_ts)
     return gold_refresh(spark, stored_silver, warehouse)
+
+
+def land_files(spark: SparkSession, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store a drop folder's files, usable ones in the zone ``bronze`` and the
+    others, with their verdict, in the zone ``quarantine``; return the bronze rows."""
+    sorted_out = landings.classify_files(files)
+    path = warehouse.replace(sorted_out, "landed", "files", partition_by=["zone"])
+    # The schema is given because a folder without files has none to read.
+    stored = spark.read.schema(sorted_out.schema).parquet(path)
+    return stored.where(F.col("zone") == "bronze").drop("zone", "verdict")
+
+
+def folder_refresh(
+    spark: SparkSession, files: DataFrame, warehouse: Warehouse, export_root: str, run_ts: dt.datetime
+) -> DataFrame:
+    """Rebuild the silver table from a drop folder of JSON files.
+
+    Each usable file is a document of its own; among files of one name in
+    several folders the smallest path comes first.  Without any usable file the
+    run fails and the silver table stays as it was.
+    """
+    documents = land_files(spark, files, warehouse)
+    if documents.isEmpty():
+        raise FileNotFoundError("the folder holds no usable document")
+    return silver_refresh(spark, documents, warehouse, export_root, run_ts, origin=("file_name",))

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,22 +61,21 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.flatten_daily(documents(spark, tables_dir))
 
 
-def silver_rows(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The rows of the silver rebuild, materialised once in the checkpoint folder.
+def silver_rows(spark: SparkSession, tables_dir: str, stored: bool = False, keep: str = "first") -> DataFrame:
+    """The rows of the silver rebuild.
 
-    Jobs downstream read silver in several branches (a scalar subquery, a
-    self-join, observed and generated rows); reading one materialised copy
-    keeps the landings from being parsed once per branch, as reading the
-    stored silver table would.
+    Jobs that read them in several branches (a scalar subquery, a self-join)
+    ask for a ``stored`` copy, which keeps the landings from being parsed once
+    per branch.
     """
     payloads = _payloads(spark, tables_dir)
-    ts = run_ts or default_run_ts(payloads)
-    return checkpointed(clean.build_silver(bronze.latest_landings(payloads), run_ts=ts))
+    rows = clean.build_silver(bronze.latest_landings(payloads), run_ts=default_run_ts(payloads), keep=keep)
+    return checkpointed(rows) if stored else rows
 
 
-def dated_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dated_silver(spark: SparkSession, tables_dir: str, stored: bool = False, keep: str = "first") -> DataFrame:
     """Silver rows with a non-null day."""
-    return silver_rows(spark, tables_dir).where(F.col("obs_date").isNotNull())
+    return silver_rows(spark, tables_dir, stored, keep).where(F.col("obs_date").isNotNull())
 
 
 # ---- catalogue, landing and bronze --------------------------------------------------------
@@ -141,12 +142,18 @@ def landing_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the drop folder: accepted files become bronze rows, the rest are
     quarantined with their verdict.  Returns the accepted files."""
-    root = fresh_dir(spark, "landing")
-    accepted, quarantined = landings.split_files(_files(spark, tables_dir), materialise=True)
-    wh = Warehouse(spark, root, register=False)
-    wh.replace(accepted, "bronze", "landed_files")
-    wh.replace(quarantined, "quarantine", "landed_files")
-    return wh.read("bronze", "landed_files").select("file_name", "location", "n_days")
+    warehouse = Warehouse(spark, fresh_dir(spark, "landing"), register=False)
+    return refresh.land_files(spark, _files(spark, tables_dir), warehouse).select("file_name", "location", "n_days")
+
+
+def folder_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild silver from the drop folder; return the stored rows with the file each came from."""
+    files = _files(spark, tables_dir)
+    root = fresh_dir(spark, "folder")
+    run_ts = files.agg(F.max("modified_at")).first()[0] or dt.datetime.now()
+    warehouse = Warehouse(spark, root, register=False)
+    silver = refresh.folder_refresh(spark, files, warehouse, f"{root}/exports", run_ts)
+    return silver.select("location", "obs_date", "temp_max", "temp_min", "file_name")
 
 
 # ---- silver ------------------------------------------------------------------------------
@@ -162,8 +169,7 @@ def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    payloads = _payloads(spark, tables_dir)
-    return clean.build_silver(bronze.latest_landings(payloads), run_ts=default_run_ts(payloads), keep="latest")
+    return silver_rows(spark, tables_dir, keep="latest")
 
 
 def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +212,7 @@ def location_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latest_trend(metrics.moving_average(silver_rows(spark, tables_dir)))
+    return reports.latest_trend(metrics.moving_average(silver_rows(spark, tables_dir, stored=True)))
 
 
 def most_volatile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,9 +313,14 @@ def check_gold_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every check over the landing folder, the stored daily table and the gold tables."""
+    """Every check over the landing folder, the stored daily table and the gold
+    tables.  When the gold tables can't be built, their checks fail and the others still report."""
     files, history = _files(spark, tables_dir), _history(spark, tables_dir)
-    wh, _ = _built_gold(spark, tables_dir)
+    try:
+        wh, _ = _built_gold(spark, tables_dir)
+        gold = _gold_checks(spark, wh, _catalogue_size(spark, tables_dir))
+    except (PySparkException, Py4JJavaError):
+        gold = [quality.gold_not_built(spark)]
     results = [
         quality.check_bronze_present(files),
         quality.check_bronze_documents(files),
@@ -317,7 +328,7 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality.check_silver_contract(history),
         quality.check_silver_unique(history),
         quality.check_silver_bounds(history),
-        *_gold_checks(spark, wh, _catalogue_size(spark, tables_dir)),
+        *gold,
     ]
     return quality.union_all(results)
 

@@ -38,6 +38,15 @@ LANDING_FILES = T.StructType(
     ]
 )
 
+# Recorded answers of the weather service, one per request.
+SERVICE_RESPONSES = T.StructType(
+    [
+        T.StructField("location", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # The silver daily table.
 DAILY = T.StructType(
     [
@@ -60,4 +69,5 @@ INPUT_TABLES = {
     "payloads": PAYLOADS,
     "landing_files": LANDING_FILES,
     "daily_history": DAILY,
+    "service_responses": SERVICE_RESPONSES,
 }

@@ -83,6 +83,15 @@ def land(spark: SparkSession, landings: DataFrame, bronze_path: str, read_back:
     return read_documents(spark, bronze_path) if read_back else None
 
 
+def append(landings: DataFrame, bronze_path: str) -> None:
+    """Add landings to the bronze folder without reading what it holds.
+
+    A file name can then have several documents; :func:`latest_landings`
+    settles which one counts.
+    """
+    landings.select(*BRONZE_COLUMNS).write.mode("append").partitionBy("snapshot_date").parquet(bronze_path)
+
+
 def read_documents(spark: SparkSession, bronze_path: str, require: bool = True) -> DataFrame | None:
     """All current bronze documents, read with the declared schema.
 

@@ -6,12 +6,12 @@ partitions and each task calls the service sequentially, so at most
 response is tagged with its place name (the service does not echo it) and
 becomes one landing row.  An error status, a timeout or a body that is not a
 JSON object fails the task, and with it the job once Spark's task retries are
-spent; nothing is landed from a failed run because landing happens after the
-fetch has completed (see ``extract_run``).
+spent.  Responses land in portions while a run goes on, so a restart asks only
+for the rest (see ``thermoline.plans.refresh``).
 
 The transport is injectable: a function ``(row: dict) -> (status, body)``.
-The default uses ``urllib`` against the public forecast endpoint; tests use a
-transport that replays stored responses carried on the request rows.
+The default uses ``urllib`` against the public forecast endpoint;
+``recorded_transport`` gives answers recorded earlier.
 """
 
 from __future__ import annotations
@@ -67,6 +67,25 @@ def http_transport(url: str = SERVICE_URL, timeout_s: float = 30.0) -> Transport
     return get
 
 
+def with_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests carrying the answer recorded for their place, for :func:`recorded_transport`."""
+    answers = responses.select(
+        "location", F.col("status").alias("answer_status"), F.col("body").alias("answer_body")
+    )
+    return requests.join(answers, "location", "left")
+
+
+def recorded_transport() -> Transport:
+    """A transport giving each request the answer it carries; 404 where none was recorded."""
+
+    def answer(row: dict) -> tuple[int, str]:
+        if row["answer_body"] is None:
+            return 404, "no answer recorded"
+        return int(row["answer_status"]), row["answer_body"]
+
+    return answer
+
+
 def fetch_payloads(requests: DataFrame, transport: Transport | None = None, concurrency: int = 8) -> DataFrame:
     """One tagged response per request row: ``location, fetched_at, payload``.
 

@@ -2,11 +2,11 @@
 
 Landings arrive as payload rows in files, in any order and any batching, and
 exact copies may arrive twice.  Each landing is flattened and only complete
-readings with a day count.  Per (location, day) the state keeps the reading
-of the landing with the greatest ``fetched_at``, then ``payload_id``, then the
-lowest position: a ``max`` of a struct, which is commutative and idempotent,
-so the result never depends on arrival order or batch boundaries.  Changed
-keys are upserted into a table partitioned by month of the day.
+readings with a day count.  Per (location, day) the reading of the landing with
+the greatest ``fetched_at``, then ``payload_id``, then the lowest position stays:
+a ``max`` of a struct, which is commutative and idempotent, so the result never
+depends on arrival order or batch boundaries.  The table keeps what the order
+needs, so the stream itself holds no state.  It is partitioned by month of the day.
 """
 
 from __future__ import annotations
@@ -22,28 +22,30 @@ from thermoline.streaming.sinks import upsert
 KEYS = ["location", "day"]
 
 
-def newest_readings(landings: DataFrame) -> DataFrame:
-    """Per (location, day) the winning reading (works on batch and streaming frames)."""
+#: What decides between readings of one place and day, and the measures.
+ORDERED = ["fetched_at", "payload_id", "neg_pos", "temp_max", "temp_min"]
+
+
+def landed_readings(landings: DataFrame) -> DataFrame:
+    """The complete, dated readings of landings as rows of the table."""
     readings = clean.complete_readings(clean.flatten_daily(landings, keep=("payload_id", "fetched_at")))
-    best = F.max(
-        F.struct(
-            "fetched_at", "payload_id", (-F.col("pos")).alias("neg_pos"), "temp_max", "temp_min"
-        )
-    )
-    return (
-        readings.where(F.col("day").isNotNull())
-        .groupBy(*KEYS)
-        .agg(best.alias("_w"))
-        .select(
-            *KEYS,
-            F.col("_w.temp_max").alias("temp_max"),
-            F.col("_w.temp_min").alias("temp_min"),
-            F.col("_w.payload_id").alias("payload_id"),
-            F.substring("day", 1, 7).alias("month"),
-        )
+    return readings.where(F.col("day").isNotNull()).select(
+        *KEYS,
+        "fetched_at",
+        "payload_id",
+        (-F.col("pos")).alias("neg_pos"),
+        "temp_max",
+        "temp_min",
+        F.substring("day", 1, 7).alias("month"),
     )
 
 
+def newest(readings: DataFrame) -> DataFrame:
+    """Per (location, day) the winning row."""
+    best = F.max(F.struct(*ORDERED)).alias("_w")
+    return readings.groupBy(*KEYS, "month").agg(best).select(*KEYS, "_w.*", "month")
+
+
 def run(
     spark: SparkSession,
     source_path: str,
@@ -61,14 +63,13 @@ def run(
     reader = spark.readStream.schema(schemas.PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = newest_readings(reader.parquet(source_path))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, KEYS, "month")
+        upsert(batch.sparkSession, newest(landed_readings(batch)), table_path, KEYS, "month", newest)
 
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        reader.parquet(source_path)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

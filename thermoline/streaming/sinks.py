@@ -1,8 +1,7 @@
 """Keyed upsert of micro-batches into a partitioned Parquet table.
 
-A streaming aggregation in update mode emits, per micro-batch, the new value
-of every key whose value changed.  ``upsert`` replaces those keys in the
-table: only the partitions the batch touches are rewritten (dynamic partition
+Each micro-batch brings new values for some keys.  ``upsert`` replaces those
+keys in the table, or lets stored and new rows compete: only the partitions the batch touches are rewritten (dynamic partition
 overwrite), and replaying a batch after a failure writes the same rows again,
 so the sink is idempotent.  The merged rows are checkpointed before the
 overwrite because the plan reads the partitions it replaces.
@@ -12,6 +11,7 @@ from __future__ import annotations
 
 import glob as _glob
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +32,36 @@ def table_glob(tables_dir: str, name: str) -> str:
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        # No folder, or one without files: nothing has been written yet.
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and add new ones."""
+def upsert(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    partition_col: str,
+    settle: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Replace the rows of ``keys`` present in ``updates`` and add new ones.
+
+    With ``settle``, a function that keeps one row per key, the stored rows
+    compete with the new ones instead.
+    """
     updates = checkpointed(updates)
     existing = _read(spark, path)
     if existing is not None:
         touched = updates.select(partition_col).distinct()
         current = existing.join(touched, partition_col, "left_semi").select(*updates.columns)
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = checkpointed(kept.unionByName(updates))
+        if settle:
+            merged = settle(current.unionByName(updates))
+        else:
+            merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        merged = checkpointed(merged)
     else:
         merged = updates
     (
