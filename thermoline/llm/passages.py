@@ -14,22 +14,27 @@ occur in more than one document; only paragraphs with such a band are kept.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.llm.graph import components
-from thermoline.llm.jaccard import GROUP, SMALL, joined, passes, slot_filter
+from thermoline.llm.jaccard import GROUP, joined, passes, slot_filter
 from thermoline.llm.text import mixed, shingles, windowed, words
+from thermoline.sources.tables import fresh_dir
 
 #: Shingles of which one starts a paragraph, and shingles in a paragraph.
 WINDOW = 24
 PARAGRAPH = 23
-#: MinHash functions; bands use the first ones, splits of large buckets all of them.
+#: MinHash functions, of which bands use the first ones.
 FUNCTIONS = 16
+#: Contents up to which a bucket is joined with itself.
+FEW = 8
+#: Values that a task gathers before it hands them on.
+BLOCK = 1 << 17
 #: Bits of the filter for bands that occur in several documents.
 FILTER_BITS = 1 << 26
 #: Splits after which a bucket is compared whatever its size.
@@ -72,58 +77,78 @@ def _bands(docs: DataFrame, bands: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for text in b.column(0):
-                _, members = paragraphs(words(text.as_py() or "")[0])
-                if len(members):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.unique(sampled(members, bands)))], ["band"])
+            found, held = [], 0
+            for i in range(b.num_rows):
+                _, members = paragraphs(words(b.column(0)[i].as_py() or "")[0])
+                found.append(np.unique(sampled(members, bands)))
+                held += len(found[-1])
+                if held > BLOCK or i == b.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["band"])
+                    found, held = [], 0
 
     return docs.select("text").mapInArrow(rows, "band long")
 
 
+def _gathered(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Paragraphs of several documents; only the first of equal ones carries its bands and shingles."""
+    *plain, bands, members = (np.concatenate(c) for c in zip(*parts, strict=True))
+    first = np.zeros(len(bands), bool)
+    first[np.unique(plain[-1], return_index=True)[1]] = True
+    columns = [pa.array(c) for c in plain]
+    for x in (bands, members):
+        ends = np.concatenate([[0], np.cumsum(first * x.shape[1])]).astype(np.int32)
+        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x[first].ravel())))
+    return pa.RecordBatch.from_arrays(columns, ["owner", "start", "end", "doc_id", "bands", "members"])
+
+
 def _repeated(docs: DataFrame, shared: np.ndarray, bands: int) -> DataFrame:
     """The paragraphs with a band that the filter lets pass."""
-    types = {
-        "owner": pa.int64(),
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "doc_id": pa.int64(),
-        "sampled": pa.list_(pa.int64()),
-        "members": pa.list_(pa.int64()),
-    }
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            parts, held = [], 0
             for i in range(b.num_rows):
                 text = b.column(1)[i].as_py() or ""
                 hashes, first, after = words(text)
                 starts, members = paragraphs(hashes)
-                if not len(starts):
-                    continue
-                hit = passes(shared, sampled(members, bands)).any(axis=1)
+                low = sampled(members, bands)
+                hit = passes(shared, low).any(axis=1)
                 if not hit.any():
                     continue
-                starts, members = starts[hit], members[hit]
+                starts, members, low = starts[hit], members[hit], low[hit]
                 data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 last = np.minimum(starts + members.shape[1] + 3, len(hashes) - 1)
                 # Equal paragraphs get equal numbers, which stand for them from here on.
                 content = mixed(members * np.uint64(3)).sum(axis=1, dtype=np.uint64).view(np.int64)
-                columns = [
-                    np.full(len(starts), b.column(0)[i].as_py()),
-                    chars[first[starts]],
-                    chars[after[last]],
-                    content,
-                    list(sampled(members, FUNCTIONS)),
-                    list(np.sort(members.view(np.int64), axis=1)),
-                ]
-                arrays = [pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, list(types))
+                owner = np.full(len(starts), b.column(0)[i].as_py(), np.int64)
+                # Half of each hash is enough to compare paragraphs that share a band.
+                half = members.astype(np.uint32).view(np.int32)
+                parts.append((owner, chars[first[starts]], chars[after[last]], content, low, half))
+                held += len(starts)
+                if held > BLOCK:
+                    yield _gathered(parts)
+                    parts, held = [], 0
+            if parts:
+                yield _gathered(parts)
 
     return docs.select("doc_id", "text").mapInArrow(
-        rows, "owner long, start long, end long, doc_id long, sampled array<long>, members array<long>"
+        rows, "owner long, start long, end long, doc_id long, bands array<long>, members array<int>"
     )
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder as a table, which takes far less room than a checkpoint."""
+    path = fresh_dir(df.sparkSession, "passages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _salted(k: int) -> Callable[[Column], Column]:
+    """A hash of a shingle that differs between buckets and branches."""
+    return lambda member: F.xxhash64(member, "path", "branch", F.lit(k))
+
+
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """The passages that documents have in common: ``doc_id, start, end, first_id, n_docs, removed``.
 
@@ -140,24 +165,27 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
     bands = bands_needed(threshold, recall)
     shared = _bands(docs, bands).groupBy("band").count().filter("count > 1").select("band")
-    found = _repeated(docs, slot_filter(shared, FILTER_BITS), bands).checkpoint()
+    found = _stored(_repeated(docs, slot_filter(shared, FILTER_BITS), bands))
 
     # From here ``doc_id`` is the number of a paragraph's content: equal paragraphs are one.
-    contents = found.dropDuplicates(["doc_id"]).select("doc_id", "sampled", "members").checkpoint()
-    rows = contents.select("doc_id", F.explode(F.slice("sampled", 1, bands)).alias("path"))
+    contents = _stored(found.filter("size(members) > 0").select("doc_id", "bands", "members").dropDuplicates(["doc_id"]))
+    rows = contents.select("doc_id", F.explode("bands").alias("path"))
     links, depth = None, 0
     while True:
-        sizes = rows.groupBy("path").count().filter("count > 1").checkpoint()
-        rows = rows.join(sizes, "path").checkpoint()
+        sizes = rows.groupBy("path").count().filter("count > 1")
+        rows = _stored(rows.join(sizes, "path"))
         fits = F.lit(True) if depth >= DEPTH else F.col("count") <= GROUP
-        bucket = rows.filter(fits).join(contents.select("doc_id", "members"), "doc_id").checkpoint()
-        # Nearly all buckets hold two or three contents; a join is quickest for these.
-        small, medium = bucket.filter(F.col("count") <= SMALL), bucket.filter(F.col("count") > SMALL)
-        common = F.size(F.array_intersect("x.members", "y.members"))
-        similar = common >= threshold * (2 * PARAGRAPH - common)
-        pairs = small.alias("x").join(small.alias("y"), (F.col("x.path") == F.col("y.path")) & (F.col("x.doc_id") < F.col("y.doc_id")) & similar)
-        near = medium.select("path", "doc_id", "members").groupBy("path").applyInArrow(lambda t: joined(t, threshold), "a long, b long")
-        near = near.union(pairs.select(F.col("x.doc_id"), F.col("y.doc_id"))).distinct().checkpoint()
+        # Nearly all buckets hold two or three contents; those are paired by number first.
+        few, more = rows.filter(F.col("count") <= FEW), rows.filter(fits & (F.col("count") > FEW))
+        pairs = few.alias("x").join(few.alias("y"), (F.col("x.path") == F.col("y.path")) & (F.col("x.doc_id") < F.col("y.doc_id")))
+        pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+        for end, members in (("a", "p"), ("b", "q")):
+            pairs = pairs.join(contents.select(F.col("doc_id").alias(end), F.col("members").alias(members)), end)
+        common = F.size(F.array_intersect("p", "q"))
+        pairs = pairs.filter(common >= threshold * (2 * PARAGRAPH - common)).select("a", "b")
+        more = more.join(contents, "doc_id").select("path", "doc_id", "members")
+        near = more.groupBy("path").applyInArrow(lambda t: joined(t, threshold), "a long, b long")
+        near = near.union(pairs).distinct().checkpoint()
         links = near if links is None else links.union(near)
         large = rows.filter(~fits)
         if not large.take(1):
@@ -165,13 +193,15 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         # A large bucket is split by two more hashes, three times.
         depth += 1
         split = large.select("doc_id", "path", F.explode(F.array(*map(F.lit, range(3)))).alias("branch"))
-        at = [F.pmod(F.xxhash64("path", "branch", F.lit(k)), F.lit(FUNCTIONS)).cast("int") for k in range(2)]
-        longer = F.xxhash64("path", "branch", *[F.get("sampled", k) for k in at]).alias("path")
-        rows = split.join(contents.select("doc_id", "sampled"), "doc_id").select("doc_id", longer)
+        low = [F.array_min(F.transform("members", _salted(k))) for k in range(2)]
+        longer = F.xxhash64("path", "branch", *low).alias("path")
+        rows = split.join(contents.select("doc_id", "members"), "doc_id").select("doc_id", longer)
 
-    names = components(links).withColumnRenamed("node", "doc_id")
+    # Stored as a table, their size is known, and few names needn't move all paragraphs.
+    names = _stored(components(links).withColumnRenamed("node", "doc_id"))
     owned = found.select("owner", "start", "end", "doc_id").join(names, "doc_id", "left")
-    owned = owned.select("owner", "start", "end", F.coalesce("component", "doc_id").alias("class")).checkpoint()
+    owned = owned.select("owner", "start", "end", F.coalesce("component", "doc_id").alias("class"))
+    owned = _stored(owned)
     classes = (
         owned.select("class", "owner")
         .distinct()
