@@ -1,14 +1,15 @@
-"""Passages that repeat across documents, found as near-equal paragraphs.
-
-A repeated passage can start anywhere in a text, so paragraphs are laid by
-content, not by line breaks: of every ``WINDOW`` neighbouring shingles the one
-with the smallest hash starts a paragraph.  Texts that share a passage of
-``WINDOW + PARAGRAPH + 3`` words or more (50 here) thus share a whole
-paragraph, whatever stands around it.
-
-Paragraphs are banded by MinHash, those that collide are compared on their
-shingles, and linked ones form a class.  A first reading finds the bands that
-occur in more than one document; only paragraphs with such a band are kept.
+"""Passages that repeat across documents, wherever they stand in a text.
+
+Of every ``WINDOW`` neighbouring shingles the one with the smallest hash is an
+anchor, so texts that share a run of ``WINDOW + 4`` words share an anchor in it.
+Each anchor is compared with the document that has it and the smallest id: the
+run around it is followed to both sides while the words agree, and neighbouring
+runs of the same two documents are one passage when the whole is similar.
+
+Lines too short for that are compared as a whole: they are banded by MinHash,
+those that collide are compared on their shingles, and linked ones form a class.
+A first reading finds the anchors and bands that occur in more than one document;
+only those are kept.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from thermoline.llm.jaccard import GROUP, joined, passes, slot_filter
 from thermoline.llm.text import mixed, shingles, windowed, words
 from thermoline.sources.tables import fresh_dir
 
-#: Shingles of which one starts a paragraph, and shingles in a paragraph.
-WINDOW = 24
-PARAGRAPH = 23
+#: Shingles of which one is an anchor.
+WINDOW = 16
+#: Words in a shingle, and in a passage that isn't a whole line.
+SHINGLE = 5
+LEAST = 27
 #: MinHash functions, of which bands use the first ones.
 FUNCTIONS = 16
 #: Contents up to which a bucket is joined with itself.
@@ -48,95 +51,219 @@ def bands_needed(threshold: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold)))
 
 
-def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each paragraph, and its shingles; none in a text shorter than a paragraph."""
-    s = shingles(hashes)
-    if len(s) < PARAGRAPH:
-        return np.zeros(0, np.int64), np.zeros((0, PARAGRAPH), np.uint64)
-    size = min(WINDOW, len(s))
-    low = windowed(s, size, np.minimum)
+def anchors(s: np.ndarray) -> np.ndarray:
+    """Places of the anchors among a text's shingles; none in a text too short for a passage."""
+    if len(s) < LEAST - SHINGLE + 1:
+        return np.zeros(0, np.int64)
+    low = windowed(s, WINDOW, np.minimum)
     # A shingle is the smallest of some window when no window around it has only smaller ones.
-    around = np.concatenate([np.zeros(size - 1, np.uint64), low, np.zeros(size - 1, np.uint64)])
-    starts = np.flatnonzero(windowed(around, size, np.maximum) == s)
-    starts = np.unique(np.minimum(starts, len(s) - PARAGRAPH))
-    return starts, s[starts[:, None] + np.arange(PARAGRAPH)]
+    around = np.concatenate([np.zeros(WINDOW - 1, np.uint64), low, np.zeros(WINDOW - 1, np.uint64)])
+    return np.flatnonzero(windowed(around, WINDOW, np.maximum) == s)
 
 
-def sampled(members: np.ndarray, functions: int) -> np.ndarray:
-    """Per paragraph and hash function the smallest hash, together with the shingle that starts it.
+def short_lines(text: bytes, first: np.ndarray, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last word of each line with a shingle but too short for a passage, and its shingles.
 
-    With that start, a paragraph never collides with one a few words further
-    on, which would chain neighbouring passages into one class.
+    The last shingle is repeated up to a common length, which leaves the set as it is.
     """
-    low = [mixed((members * f).min(axis=1) ^ (members[:, 0] * ~f)) for f in _FACTORS[:functions]]
-    return np.stack(low, axis=1).view(np.int64)
+    line = np.cumsum(np.frombuffer(text, np.uint8) == 0x0A)[first] if len(first) else first
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
+    n = np.diff(starts, append=len(first))
+    short = (n >= SHINGLE) & (n < LEAST)
+    starts, n = starts[short], n[short]
+    if not len(starts):
+        return starts, starts, np.zeros((0, LEAST - SHINGLE), np.uint64)
+    return starts, starts + n - 1, s[starts[:, None] + np.minimum(np.arange(LEAST - SHINGLE), n[:, None] - SHINGLE)]
 
 
-def _bands(docs: DataFrame, bands: int) -> DataFrame:
-    """``band`` once for each document that has it."""
+def sampled(members: np.ndarray, functions: int) -> np.ndarray:
+    """Per line and hash function the smallest hash."""
+    return np.stack([mixed((members * f).min(axis=1)) for f in _FACTORS[:functions]], axis=1).view(np.int64)
+
+
+def _marks(docs: DataFrame, bands: int) -> DataFrame:
+    """``mark``, an anchor or a band of a short line, once for each document that has it."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found, held = [], 0
             for i in range(b.num_rows):
-                _, members = paragraphs(words(b.column(0)[i].as_py() or "")[0])
-                found.append(np.unique(sampled(members, bands)))
+                text = b.column(0)[i].as_py() or ""
+                hashes, first, _ = words(text)
+                s = shingles(hashes)
+                low = sampled(short_lines(text.encode("utf-8", "surrogatepass"), first, s)[2], bands)
+                found.append(np.unique(np.concatenate([low.ravel(), s[anchors(s)].view(np.int64)])))
                 held += len(found[-1])
                 if held > BLOCK or i == b.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["band"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["mark"])
                     found, held = [], 0
 
-    return docs.select("text").mapInArrow(rows, "band long")
+    return docs.select("text").mapInArrow(rows, "mark long")
 
 
-def _gathered(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Paragraphs of several documents; only the first of equal ones carries its bands and shingles."""
-    *plain, bands, members = (np.concatenate(c) for c in zip(*parts, strict=True))
-    first = np.zeros(len(bands), bool)
-    first[np.unique(plain[-1], return_index=True)[1]] = True
-    columns = [pa.array(c) for c in plain]
-    for x in (bands, members):
-        ends = np.concatenate([[0], np.cumsum(first * x.shape[1])]).astype(np.int32)
-        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x[first].ravel())))
-    return pa.RecordBatch.from_arrays(columns, ["owner", "start", "end", "doc_id", "bands", "members"])
+def _gathered(lines: list[tuple[np.ndarray, ...]], found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Lines and anchors of several documents; only the first of equal lines carries its bands and shingles."""
+    names = ["owner", "start", "end", "doc_id", "bands", "members", "gap", "first"]
+    if lines:
+        *plain, bands, members = (np.concatenate(c) for c in zip(*lines, strict=True))
+        first = np.zeros(len(bands), bool)
+        first[np.unique(plain[-1], return_index=True)[1]] = True
+        columns = [pa.array(c) for c in plain]
+        for x in (bands, members):
+            ends = np.concatenate([[0], np.cumsum(first * x.shape[1])]).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x[first].ravel())))
+        columns += [pa.nulls(len(bands), pa.int64()), pa.nulls(len(bands), pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, names)
+    if found:
+        owner, start, anchor, gap, first = (pa.array(np.concatenate(c)) for c in zip(*found, strict=True))
+        none = [pa.nulls(len(owner), t) for t in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays([owner, start, none[0], anchor, *none[1:], gap, first], names)
 
 
 def _repeated(docs: DataFrame, shared: np.ndarray, bands: int) -> DataFrame:
-    """The paragraphs with a band that the filter lets pass."""
+    """The short lines and the anchors that the filter lets pass; anchors have a ``gap``.
+
+    Lines have their place in characters, anchors in words.  ``gap`` stands for
+    the words up to the document's next anchor.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            parts, held = [], 0
+            lines, found, held = [], [], 0
             for i in range(b.num_rows):
-                text = b.column(1)[i].as_py() or ""
+                owner, text = b.column(0)[i].as_py(), b.column(1)[i].as_py() or ""
                 hashes, first, after = words(text)
-                starts, members = paragraphs(hashes)
+                data, s = text.encode("utf-8", "surrogatepass"), shingles(hashes)
+                starts, last, members = short_lines(data, first, s)
                 low = sampled(members, bands)
                 hit = passes(shared, low).any(axis=1)
-                if not hit.any():
-                    continue
-                starts, members, low = starts[hit], members[hit], low[hit]
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                last = np.minimum(starts + members.shape[1] + 3, len(hashes) - 1)
-                # Equal paragraphs get equal numbers, which stand for them from here on.
-                content = mixed(members * np.uint64(3)).sum(axis=1, dtype=np.uint64).view(np.int64)
-                owner = np.full(len(starts), b.column(0)[i].as_py(), np.int64)
-                # Half of each hash is enough to compare paragraphs that share a band.
-                half = members.astype(np.uint32).view(np.int32)
-                parts.append((owner, chars[first[starts]], chars[after[last]], content, low, half))
-                held += len(starts)
+                if hit.any():
+                    starts, last, members, low = starts[hit], last[hit], members[hit], low[hit]
+                    chars = _characters(data)
+                    # Equal lines get equal numbers, which stand for them from here on.
+                    content = mixed(members * np.uint64(3)).sum(axis=1, dtype=np.uint64).view(np.int64)
+                    # Half of each hash is enough to compare lines that share a band.
+                    half = members.astype(np.uint32).view(np.int32)
+                    lines.append((np.full(len(starts), owner), chars[first[starts]], chars[after[last]], content, low, half))
+                    held += len(starts)
+                at = anchors(s)
+                if len(at):
+                    gap = np.add.reduceat(mixed(s * np.uint64(3)), at).view(np.int64)
+                    anchor = s[at].view(np.int64)
+                    new = np.zeros(len(at), bool)
+                    new[np.unique(anchor, return_index=True)[1]] = True
+                    hit = passes(shared, anchor)
+                    found.append((np.full(hit.sum(), owner, np.int64), at[hit], anchor[hit], gap[hit], new[hit]))
+                    held += len(found[-1][0])
                 if held > BLOCK:
-                    yield _gathered(parts)
-                    parts, held = [], 0
-            if parts:
-                yield _gathered(parts)
+                    yield from _gathered(lines, found)
+                    lines, found, held = [], [], 0
+            yield from _gathered(lines, found)
 
     return docs.select("doc_id", "text").mapInArrow(
-        rows, "owner long, start long, end long, doc_id long, bands array<long>, members array<int>"
+        rows, "owner long, start long, end long, doc_id long, bands array<long>, members array<int>, gap long, first boolean"
     )
 
 
+def _characters(data: bytes) -> np.ndarray:
+    """Characters before each byte of a text and before its end."""
+    return np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
+
+
+def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, edge, near, chars``: the words next to the wanted anchors, nearest first.
+
+    An ``edge`` is twice the anchor's place, and one more for the words after it.
+    ``chars`` has the character at which a passage starts or ends that takes in
+    none, one, two and more of these words.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(b.num_rows):
+                text = b.column(1)[i].as_py()
+                hashes, first, after = words(text)
+                chars = _characters(text.encode("utf-8", "surrogatepass"))
+                edges = b.column(2)[i].values.to_numpy()
+                for k in range(0, len(edges), 4096):
+                    edge = edges[k : k + 4096]
+                    right = (edge & 1).astype(bool)[:, None]
+                    place = (edge >> 1)[:, None] + np.where(right, SHINGLE - 1 + np.arange(LEAST + 1), -np.arange(LEAST + 1))
+                    there = (place >= 0) & (place < len(hashes))
+                    place = np.clip(place, 0, len(hashes) - 1)
+                    at = np.where(right, chars[after[place]], chars[first[place]])
+                    columns = [pa.array(np.full(len(edge), b.column(0)[i].as_py(), np.int64)), pa.array(edge)]
+                    near = hashes[place].astype(np.uint32).view(np.int32)
+                    for x, used in ((near[:, 1:], there[:, 1:]), (at.astype(np.int32), there)):
+                        ends = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
+                        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x[used])))
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "edge", "near", "chars"])
+
+    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "edges")
+    return texts.mapInArrow(rows, "doc_id long, edge long, near array<int>, chars array<int>")
+
+
+def _runs(found: DataFrame) -> DataFrame:
+    """Anchors in a row that a document has like the first document with them, and equal words between them."""
+    place = F.struct("owner", "start", "gap")
+    held = found.groupBy("doc_id").agg(F.min(place).alias("held"), F.count_if("first").alias("n_docs")).filter("n_docs > 1")
+    # Stored, so that the join is between plain shuffles, which Spark can split where an anchor is very common.
+    held = _stored(held)
+    met = found.join(held, "doc_id").filter("owner <> held.owner")
+    met = met.select("owner", "start", "n_docs", F.col("held.owner").alias("holder"), F.col("held.start").alias("at"), (F.col("gap") == F.col("held.gap")).alias("same"))
+    by_start = Window.partitionBy("owner").orderBy("start")
+    before = F.lag(F.struct("holder", (F.col("start") - F.col("at")).alias("shift"), "same")).over(by_start)
+    met = met.withColumn("before", before)
+    goes_on = F.col("before.same") & (F.col("before.holder") == F.col("holder")) & (F.col("before.shift") == F.col("start") - F.col("at"))
+    met = met.withColumn("run", F.sum(F.when(goes_on, 0).otherwise(1)).over(by_start))
+    return met.groupBy("owner", "run").agg(
+        F.min("holder").alias("holder"), F.min("start").alias("start"), F.max("start").alias("last"),
+        F.min("at").alias("at"), F.max("n_docs").alias("n_docs"),
+    )
+
+
+def _passages(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """``owner, start, end, first_id, n_docs, removed`` of each shared passage, in both documents."""
+    runs = _stored(_runs(found))
+    ends = F.array(F.struct((2 * F.col("start")).alias("edge"), (2 * F.col("at")).alias("other")),
+                   F.struct((2 * F.col("last") + 1).alias("edge"), (2 * (F.col("last") - F.col("start") + F.col("at")) + 1).alias("other")))
+    edges = runs.select("owner", "run", "holder", "n_docs", F.inline(ends))
+    wanted = edges.select(F.col("owner").alias("doc_id"), "edge").union(edges.select("holder", "other"))
+    around = _stored(_surroundings(docs, wanted.groupBy("doc_id").agg(F.collect_set("edge").alias("edges"))))
+    mine = around.select(F.col("doc_id").alias("owner"), "edge", "near", "chars")
+    theirs = around.select(F.col("doc_id").alias("holder"), F.col("edge").alias("other"), F.col("near").alias("near2"), F.col("chars").alias("chars2"))
+    both = edges.join(mine, ["owner", "edge"]).join(theirs, ["holder", "other"])
+    agree = F.zip_with("near", "near2", lambda x, y: F.coalesce(x == y, F.lit(False)))
+    stop = F.array_position(agree, False).cast("int")
+    more = F.when(stop == 0, F.size(agree)).otherwise(stop - 1)
+    both = both.withColumn("more", more).select("*", F.get("chars", F.col("more")).alias("char"), F.get("chars2", F.col("more")).alias("char2"))
+    left = F.col("edge") % 2 == 0
+    word = lambda edge: F.when(left, F.floor(F.col(edge) / 2) - F.col("more")).otherwise(F.floor(F.col(edge) / 2) + SHINGLE + F.col("more"))
+    # The smaller of a run's two edges is its start.
+    sides = {"w": word("edge"), "c": F.col("char"), "v": word("other"), "d": F.col("char2")}
+    whole = both.groupBy("owner", "holder", "run").agg(
+        F.max("n_docs").alias("n_docs"), *[f(x).alias(f"{n}{k}") for n, x in sides.items() for k, f in enumerate((F.min, F.max))]
+    )
+    # Two runs are one passage when the shingles in them are most of those in the whole, in both documents.
+    by_word = Window.partitionBy("owner", "holder").orderBy("w0", "w1", "run")
+    last = F.lag(F.struct("w0", "w1", "v0")).over(by_word)
+    whole = whole.withColumn("last", last)
+    less = SHINGLE - 1
+    common = F.col("w1") - F.greatest("w0", "last.w1") + F.col("last.w1") - F.col("last.w0") - F.when(F.col("w0") > F.col("last.w1"), 2 * less).otherwise(less)
+    total = F.greatest("w1", "last.w1") - F.col("last.w0") + F.col("v1") - F.col("last.v0") - 2 * less
+    near = (F.col("v0") >= F.col("last.v0")) & (common >= threshold * (total - common))
+    whole = whole.withColumn("passage", F.sum(F.when(near, 0).otherwise(1)).over(by_word))
+    spans = whole.groupBy("owner", "holder", "passage").agg(
+        F.max("n_docs").alias("n_docs"), *[f(f"{n}{k}").alias(f"{n}{k}") for n in "wcd" for k, f in enumerate((F.min, F.max))]
+    )
+    spans = _stored(spans.filter(F.col("w1") - F.col("w0") >= LEAST).drop("passage", "w0", "w1"))
+    removed = spans.select("owner", F.col("c0").alias("start"), F.col("c1").alias("end"), F.col("holder").alias("first_id"), "n_docs", F.lit(True).alias("removed"))
+    # Many documents can share one passage with the same first document.
+    kept = spans.groupBy("holder", "d0").agg(F.max("d1").alias("d1"), F.max("n_docs").alias("n_docs"))
+    kept = kept.groupBy("holder", "d1").agg(F.min("d0").alias("d0"), F.max("n_docs").alias("n_docs"))
+    return removed.union(kept.select("holder", "d0", "d1", "holder", "n_docs", F.lit(False)))
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """The rows written to the shared folder as a table, which takes far less room than a checkpoint."""
     path = fresh_dir(df.sparkSession, "passages")
@@ -152,23 +279,28 @@ def _salted(k: int) -> Callable[[Column], Column]:
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """The passages that documents have in common: ``doc_id, start, end, first_id, n_docs, removed``.
 
-    ``start`` and ``end`` are characters of the text; overlapping paragraphs
-    with the same fate are one passage.  Paragraphs are the same when the
-    Jaccard similarity of their five-word shingles is ``threshold`` or more,
-    also through others.  A passage stays in the document with the smallest id,
-    ``first_id``, and is ``removed`` from the others; ``n_docs`` is the largest
-    number of documents that share one of its paragraphs.  Documents without a
+    ``start`` and ``end`` are characters of the text.  A passage has ``LEAST``
+    words or more and reaches as far as the words agree; changed words inside it
+    belong to it while the Jaccard similarity of the five-word shingles is
+    ``threshold`` or more.  Shorter passages are whole lines of five words or
+    more, similar by the same measure, also through others.  Overlapping passages
+    with the same fate are one.  A passage stays in the document with the smallest
+    id, ``first_id``, and is ``removed`` from the others; ``n_docs`` is the largest
+    number of documents that share one of its lines or shingles.  Documents without a
     common passage, among them those with null or short text, have no row, and
     what repeats only within one document isn't reported.  Columns other than
     ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
     bands = bands_needed(threshold, recall)
-    shared = _bands(docs, bands).groupBy("band").count().filter("count > 1").select("band")
-    found = _stored(_repeated(docs, slot_filter(shared, FILTER_BITS), bands))
-
-    # From here ``doc_id`` is the number of a paragraph's content: equal paragraphs are one.
-    contents = _stored(found.filter("size(members) > 0").select("doc_id", "bands", "members").dropDuplicates(["doc_id"]))
+    shared = _marks(docs, bands).groupBy("mark").count().filter("count > 1").select("mark")
+    both = _stored(_repeated(docs, slot_filter(shared, FILTER_BITS), bands))
+    long = _passages(docs, both.filter("gap IS NOT NULL").select("owner", "start", "doc_id", "gap", "first"), threshold)
+    found = both.filter("gap IS NULL")
+
+    # From here ``doc_id`` is the number of a line's content: equal lines are one.
+    contents = found.filter("size(members) > 0").select("doc_id", "bands", F.array_distinct("members").alias("members"))
+    contents = _stored(contents.dropDuplicates(["doc_id"]))
     rows = contents.select("doc_id", F.explode("bands").alias("path"))
     links, depth = None, 0
     while True:
@@ -182,7 +314,7 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         for end, members in (("a", "p"), ("b", "q")):
             pairs = pairs.join(contents.select(F.col("doc_id").alias(end), F.col("members").alias(members)), end)
         common = F.size(F.array_intersect("p", "q"))
-        pairs = pairs.filter(common >= threshold * (2 * PARAGRAPH - common)).select("a", "b")
+        pairs = pairs.filter(common >= threshold * (F.size("p") + F.size("q") - common)).select("a", "b")
         more = more.join(contents, "doc_id").select("path", "doc_id", "members")
         near = more.groupBy("path").applyInArrow(lambda t: joined(t, threshold), "a long, b long")
         near = near.union(pairs).distinct().checkpoint()
@@ -197,7 +329,7 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         longer = F.xxhash64("path", "branch", *low).alias("path")
         rows = split.join(contents.select("doc_id", "members"), "doc_id").select("doc_id", longer)
 
-    # Stored as a table, their size is known, and few names needn't move all paragraphs.
+    # Stored as a table, their size is known, and few names needn't move all lines.
     names = _stored(components(links).withColumnRenamed("node", "doc_id"))
     owned = found.select("owner", "start", "end", "doc_id").join(names, "doc_id", "left")
     owned = owned.select("owner", "start", "end", F.coalesce("component", "doc_id").alias("class"))
@@ -211,7 +343,11 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         .checkpoint()
     )
     spans = owned.join(classes, "class").withColumn("removed", F.col("owner") != F.col("first_id"))
-    # Paragraphs of one document that touch each other are one passage.
+    spans = spans.select("owner", "start", "end", "first_id", "n_docs", "removed").union(long)
+    # What a document loses can't be what it keeps for others.
+    lost = F.max(F.when(F.col("removed"), F.col("end"))).over(Window.partitionBy("owner").orderBy("start"))
+    spans = spans.withColumn("lost", lost).filter("removed OR lost IS NULL OR lost < end")
+    # Passages of one document that touch each other are one.
     by_start = Window.partitionBy("owner", "removed").orderBy("start", "end")
     before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
