@@ -158,8 +158,8 @@ def _rooted(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.drop("root").join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def joined(table: pa.Table, threshold: float) -> pa.Table:
-    """Links that hold together the groups of similar texts in one bucket, compared on the full sets."""
+def _similar(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a table's texts, and which of them are similar, compared on the full sets."""
     ids = table.column("doc_id").to_numpy()
     lists = table.column("members").combine_chunks()
     n = np.diff(lists.offsets.to_numpy())
@@ -175,7 +175,12 @@ def joined(table: pa.Table, threshold: float) -> pa.Table:
         holds = np.zeros((len(ids), 2048), np.float32)
         holds[row[a:b], column[a:b] - start] = 1
         common += holds @ holds.T
-    similar = common >= threshold * (n[:, None] + n[None, :] - common) - 1e-3
+    return ids, common >= threshold * (n[:, None] + n[None, :] - common) - 1e-3
+
+
+def joined(table: pa.Table, threshold: float) -> pa.Table:
+    """Links that hold together the groups of similar texts in one bucket."""
+    ids, similar = _similar(table, threshold)
     found, unseen = [], np.ones(len(ids), bool)
     for first in range(len(ids)):
         reached = [first] if unseen[first] else []
@@ -190,6 +195,36 @@ def joined(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _link_counts(classes: DataFrame, texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``first_id, n_links``: to how many texts each text of a class is similar.
+
+    Classes are cut into parts, and each two parts are compared in one task,
+    which returns counts, not pairs.
+    """
+    members = classes.join(texts.select(F.col("doc_id").alias("first_id"), "n"), "first_id")
+    parts = F.ceil(F.greatest(F.count("*") / (GROUP / 2), F.sum("n") / (GROUP_SHINGLES / 2))).cast("int")
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"), parts.alias("parts")).checkpoint()
+    members = members.join(sizes, "component")
+    part = F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int").alias("part")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    placed = members.filter("size > 2").select(F.col("first_id").alias("doc_id"), "component", part, other)
+    placed = placed.select("doc_id", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+    def counted(table: pa.Table) -> pa.Table:
+        ids, similar = _similar(table, threshold)
+        part = table.column("part").to_numpy()
+        if table.column("low")[0].as_py() != table.column("high")[0].as_py():
+            similar &= part[:, None] != part[None, :]
+        else:
+            np.fill_diagonal(similar, False)
+        return pa.table({"first_id": pa.array(ids, pa.int64()), "n_links": pa.array(similar.sum(axis=1), pa.int64())})
+
+    found = placed.join(sets, "doc_id").groupBy("component", "low", "high").applyInArrow(counted, "first_id long, n_links long")
+    found = found.groupBy("first_id").agg(F.sum("n_links").alias("n_links"))
+    # Two texts that are a class are linked to each other.
+    return found.union(members.filter("size = 2").select("first_id", F.lit(1).cast("long")))
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.998, size: int = 5) -> DataFrame:
     """One row per document: ``doc_id, class_id, n_links, n_copies``.
 
@@ -197,10 +232,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.998
     Jaccard similarity of ``threshold`` or more.  Texts that are linked, also
     through others, are one class, named by its smallest ``doc_id``.  ``n_copies``
     counts the documents with exactly this set, ``n_links`` the different texts
-    that this one was linked to.  In a large bucket each text is compared with
-    one text of the bucket; texts found in one group that way aren't compared
-    with each other again, so ``n_links`` can be lower than the number of similar
-    texts there, while the classes stay whole.
+    of its class that this one is similar to.
 
     A text of fewer than ``size`` words is one shingle.  A null text or one
     without words is in a class of its own.  Columns other than ``doc_id`` and
@@ -260,7 +292,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.998
 
     links = links.distinct().checkpoint()
     classes = components(links).select(F.col("node").alias("first_id"), "component")
-    ends = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))
+    ends = _link_counts(classes, texts, sets, threshold)
     groups = copies.join(classes, "first_id", "left").join(ends, "first_id", "left").checkpoint()
     members = described.select("doc_id", "n", "print").join(groups, ["n", "print"])
     return (
