@@ -10,6 +10,7 @@ first.  Pieces are then dealt to the places of their length in parallel.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,10 +30,15 @@ STEPS = 600
 
 
 def encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file: a base64 token and its id on each line."""
+    """The byte-level tokenizer of a rank file: a base64 token and its id on each line.
+
+    Its special tokens are those that the tokenizer file beside it adds to the vocabulary.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int) -> DataFrame:
@@ -43,11 +49,11 @@ def pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int) -> DataFr
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_file).encode_ordinary
+        tokens = encoding(ranks_file)
         for b in batches:
             out = []
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1), strict=True):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*tokens.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 for k, (x, y) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     out.append((doc_id, k, x, y - x, zlib.crc32(ids[x:y])))
