@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.llm import chat, exact, jaccard, language, mixing, packing, passages, quality, rules, warc
+from thermoline.llm import (
+    chat,
+    divergence,
+    exact,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    passages,
+    quality,
+    resampling,
+    rules,
+    subwords,
+    warc,
+)
 from thermoline.sources.tables import fresh_dir, read_input
 
 
@@ -70,3 +84,24 @@ def mixture(docs: DataFrame) -> DataFrame:
     """The documents' draws for a mix in which large sources, languages and topics weigh less than they do."""
     rows = mixing.with_topics(docs, mixing.learn_topics(docs)).checkpoint()
     return mixing.mixed_sample(rows, mixing.tempered(rows, ("source", "lang", "topic")))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn to resemble the benchmark's texts."""
+    return resampling.resampled(read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's subword ids and of the text that they decode to."""
+    model = subwords.model_path()
+    tokens = subwords.encoded(read_input(spark, tables_dir, "documents"), model)
+    return subwords.decoded(tokens, model).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return divergence.source_divergence(read_input(spark, tables_dir, "documents"))
