@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-INPUT_TABLES = ("locations", "payloads", "landing_files", "daily_history")
+INPUT_TABLES = ("locations", "payloads", "landing_batches", "landing_files", "daily_history", "service_responses")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermoline.operators import climate, fit, landings
-from thermoline.plans import compare, refresh, reference_sql, table_queries
+from tests import compare
+from thermoline.plans import refresh, reference_sql, table_queries
 from thermoline.sources.csv_export import read_csv_text
 from thermoline.sources.tables import Warehouse, fresh_dir, read_input
 

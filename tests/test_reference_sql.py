@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from thermoline.plans import analytics_queries, compare, reference_sql, table_queries
+from tests import compare
+from thermoline.plans import analytics_queries, reference_sql, table_queries
 
 
 def _jobs():

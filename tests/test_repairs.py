@@ -1,6 +1,5 @@
 """Rounding, strict documents, CSV text and landings that must survive errors."""
 
-import datetime as dt
 import os
 
 import pytest
@@ -42,14 +41,12 @@ def test_csv_keeps_spaces_and_has_one_header(spark, tmp_path):
     assert sorted(lines) == [" B", "Vila A ", "location"]
 
 
-def test_unreadable_bronze_stops_a_landing(spark, tmp_path):
+def test_a_stopped_landing_leaves_bronze_as_it_was(spark, tmp_path):
     path = str(tmp_path / "bronze")
     bronze.land(spark, payload_rows(spark, {"a_2025-01-01.json": BODY}), path)
-    broken = tmp_path / "bronze" / "snapshot_date=2025-01-02"
-    broken.mkdir()
-    (broken / "part-0.parquet").write_text("not a table")
-    later = payload_rows(spark, {"b_2025-01-01.json": BODY}).withColumn("fetched_at", F.lit(dt.datetime(2025, 1, 1, 9)).cast("timestamp_ntz"))
-    with pytest.raises(Exception):
-        bronze.land(spark, later, path)
-    kept = spark.read.parquet(f"{path}/snapshot_date=2025-01-01")
-    assert [r.source_name for r in kept.collect()] == ["a_2025-01-01.json"]
+    later = payload_rows(spark, {"b_2025-01-01.json": BODY})
+    with pytest.raises(Exception, match="stopped"):
+        bronze.land(spark, later.withColumn("location", F.raise_error(F.lit("stopped"))), path)
+    assert [r.source_name for r in bronze.read_documents(spark, path).collect()] == ["a_2025-01-01.json"]
+    bronze.land(spark, later, path)
+    assert bronze.read_documents(spark, path).count() == 2

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoline.functions.numeric import exact, exact_mean, exact_mean_over, round_decimal, round_half_up
+from thermoline.functions.numeric import (
+    difference,
+    exact_mean,
+    exact_mean_over,
+    mean_of,
+    round_half_up,
+    rounded_difference,
+)
 
 
 def month_start(obs_date) -> F.Column:
@@ -22,14 +29,9 @@ def month_start(obs_date) -> F.Column:
     return F.trunc(obs_date, "month").cast("timestamp_ntz")
 
 
-def range_decimal(max_col: str = "temp_max", min_col: str = "temp_min") -> F.Column:
-    """temp_max - temp_min, exactly, as a decimal."""
-    return exact(max_col) - exact(min_col)
-
-
 def daily_range(silver: DataFrame) -> DataFrame:
     """Each silver row's range, rounded to one decimal; may be negative."""
-    return silver.select("location", "obs_date", round_decimal(range_decimal()).alias("daily_range"))
+    return silver.select("location", "obs_date", rounded_difference("temp_max", "temp_min").alias("daily_range"))
 
 
 def monthly_summary(silver: DataFrame) -> DataFrame:
@@ -55,13 +57,14 @@ def range_stats(silver: DataFrame) -> DataFrame:
 
     Served in descending (rounded) mean range, ties by location ascending.
     """
-    r = range_decimal()
+    ranges = difference("temp_max", "temp_min")
+    daily = rounded_difference("temp_max", "temp_min")
     return (
         silver.groupBy("location")
         .agg(
-            round_decimal(F.sum(r) / F.count(r)).alias("avg_range"),
-            round_decimal(F.max(r)).alias("max_range"),
-            round_decimal(F.min(r)).alias("min_range"),
+            mean_of(*ranges).alias("avg_range"),
+            F.max(daily).alias("max_range"),
+            F.min(daily).alias("min_range"),
         )
         .orderBy(F.col("avg_range").desc(), F.col("location").asc())
     )

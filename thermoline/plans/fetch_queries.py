@@ -48,7 +48,7 @@ def fetch_restart(spark: SparkSession, tables_dir: str, live: bool = False) -> D
     requests, transport = _requests(spark, tables_dir, live)
     day = _run_date(spark, tables_dir, live=False)
     path = fresh_dir(spark, "bronze")
-    bronze.append(read_input(spark, tables_dir, "payloads").where(F.col("snapshot_date") == F.lit(day)), path)
+    bronze.land(spark, read_input(spark, tables_dir, "payloads").where(F.col("snapshot_date") == F.lit(day)), path)
     return refresh.fetch_restart(spark, requests, path, day, transport)
 
 
@@ -63,7 +63,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, live: bool = False, root:
     keep = root is not None
     root = root or fresh_dir(spark, "full-refresh")
     if not keep:
-        bronze.land(spark, read_input(spark, tables_dir, "payloads"), f"{root}/bronze", read_back=False)
+        bronze.land(spark, read_input(spark, tables_dir, "payloads"), f"{root}/bronze")
     warehouse = Warehouse(spark, f"{root}/warehouse", register=keep)
     return refresh.full_refresh(
         spark, requests, f"{root}/bronze", warehouse, f"{root}/exports", dt.datetime.now(), day, transport

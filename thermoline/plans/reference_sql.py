@@ -615,3 +615,52 @@ SELECT a.location, a.month, a.n AS n_days, b.n AS normal_days,
        round(CAST(a.hi * b.n - b.hi * a.n AS DOUBLE) / (a.n * b.n), 1) AS max_departure,
        round(CAST(a.lo * b.n - b.lo * a.n AS DOUBLE) / (a.n * b.n), 1) AS min_departure
 FROM months a JOIN normals b ON a.location = b.location AND month(a.month) = b.m"""
+
+# The daily table as it was after each arrival batch, one copy for each.
+TABLE_BY_BATCH = """arrived AS (SELECT DISTINCT p.*, batch_no FROM payloads p JOIN landing_batches USING (payload_id)),
+steps AS (SELECT step, row_number() OVER (ORDER BY step) AS nth FROM (SELECT DISTINCT batch_no AS step FROM arrived)),
+parsed AS (
+    SELECT payload_id, json_extract_string(payload, '$.cidade_nome') AS location, json_extract(payload, '$.daily') AS d FROM arrived
+),
+flat AS (
+    SELECT payload_id, location, p AS pos, json_extract_string(d, '$.time[' || p || ']') AS day,
+           CAST(json_extract_string(d, '$.temperature_2m_max[' || p || ']') AS DOUBLE) AS temp_max,
+           CAST(json_extract_string(d, '$.temperature_2m_min[' || p || ']') AS DOUBLE) AS temp_min
+    FROM parsed, LATERAL (SELECT unnest(range(CAST(json_array_length(d, '$.time') AS BIGINT))) AS p)
+),
+standing AS (
+    SELECT nth, payload_id, source_name FROM (
+        SELECT nth, payload_id, source_name,
+               row_number() OVER (PARTITION BY nth, source_name ORDER BY fetched_at DESC, payload_id DESC) AS rn
+        FROM steps JOIN arrived ON batch_no <= step
+    ) WHERE rn = 1
+),
+tables AS (
+    SELECT nth, location, CAST(CAST(day AS DATE) AS TIMESTAMP) AS obs_date, temp_max, temp_min FROM (
+        SELECT *, row_number() OVER (PARTITION BY nth, location, day ORDER BY source_name, pos) AS rn
+        FROM standing JOIN flat USING (payload_id) WHERE temp_max IS NOT NULL AND temp_min IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+SILVER_CHANGE_FEED = f"""WITH {TABLE_BY_BATCH}
+SELECT step AS batch_no, coalesce(n.location, o.location) AS location, coalesce(n.obs_date, o.obs_date) AS obs_date,
+       CASE WHEN o.nth IS NULL THEN 'insert' WHEN n.nth IS NULL THEN 'delete' ELSE 'update' END AS change,
+       coalesce(n.temp_max, o.temp_max) AS temp_max, coalesce(n.temp_min, o.temp_min) AS temp_min
+FROM (SELECT *, nth AS at FROM tables) n
+FULL JOIN (SELECT *, nth + 1 AS at FROM tables WHERE nth < (SELECT max(nth) FROM steps)) o
+  ON n.at = o.at AND n.location IS NOT DISTINCT FROM o.location AND n.obs_date IS NOT DISTINCT FROM o.obs_date
+JOIN steps ON steps.nth = coalesce(n.at, o.at)
+WHERE o.nth IS NULL OR n.nth IS NULL OR n.temp_max <> o.temp_max OR n.temp_min <> o.temp_min"""
+
+BATCH_WITHDRAW = f"""WITH largest AS (
+    SELECT batch_no FROM landing_batches GROUP BY batch_no ORDER BY count(*) DESC, batch_no LIMIT 1
+),
+old AS (FROM ({SILVER_REFRESH})),
+new AS (
+    FROM ({SILVER_REFRESH.replace("FROM payloads", "FROM (SELECT * FROM payloads WHERE payload_id NOT IN (SELECT payload_id FROM landing_batches JOIN largest USING (batch_no)))")})
+)
+SELECT coalesce(o.location, n.location) AS location, coalesce(o.obs_date, n.obs_date) AS obs_date,
+       CASE WHEN n.temp_max IS NULL THEN 'removed' WHEN o.temp_max IS NULL THEN 'added' ELSE 'changed' END AS status,
+       o.temp_max AS old_max, o.temp_min AS old_min, n.temp_max AS new_max, n.temp_min AS new_min
+FROM old o FULL JOIN new n ON o.location IS NOT DISTINCT FROM n.location AND o.obs_date IS NOT DISTINCT FROM n.obs_date
+WHERE o.temp_max IS DISTINCT FROM n.temp_max OR o.temp_min IS DISTINCT FROM n.temp_min"""

@@ -144,7 +144,7 @@ def land_answers(
     portions = -(-requests.count() // portion)
     for k in range(portions):
         part = requests.where(F.pmod(F.xxhash64("location"), F.lit(portions)) == k)
-        bronze.append(fetch.as_landings(fetch.fetch_payloads(part, transport, concurrency), run_date), bronze_path)
+        bronze.land(spark, fetch.as_landings(fetch.fetch_payloads(part, transport, concurrency), run_date), bronze_path)
 
 
 def extract_run(
@@ -159,7 +159,7 @@ def extract_run(
     """Fetch and land every request; return all bronze documents.  A second run
     on the same day replaces the documents of the first."""
     land_answers(spark, requests, bronze_path, run_date, transport, concurrency, portion)
-    return bronze.latest_landings(bronze.read_documents(spark, bronze_path))
+    return bronze.read_documents(spark, bronze_path)
 
 
 def fetch_restart(
@@ -177,12 +177,11 @@ def fetch_restart(
     landed before) and ``n_days``, the days in its newest response of that date.
     """
     day = F.lit(run_date)
-    landed = bronze.read_documents(spark, bronze_path, require=False)
-    missing = requests if landed is None else landings.not_landed(requests, landed, day)
+    missing = landings.not_landed(requests, bronze.read_landings(spark, bronze_path), day)
     # Kept, since landing changes what is missing.
     missing = checkpointed(missing)
     land_answers(spark, missing, bronze_path, run_date, transport, concurrency, portion)
-    documents = bronze.read_documents(spark, bronze_path).where(F.col("snapshot_date") == day)
+    documents = bronze.read_landings(spark, bronze_path).where(F.col("snapshot_date") == day)
     days = (
         docs.inspect(documents, "payload", keep=("location", "fetched_at", "payload_id"))
         .groupBy("location")

@@ -88,8 +88,8 @@ def location_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every payload into a fresh bronze folder; return the surviving documents."""
     path = fresh_dir(spark, "bronze")
-    docs = bronze.land(spark, _payloads(spark, tables_dir), path)
-    return docs.select("source_name", "location", "snapshot_date", "payload_id", "fetched_at")
+    bronze.land(spark, _payloads(spark, tables_dir), path)
+    return bronze.read_documents(spark, path).select("source_name", "location", "snapshot_date", "payload_id", "fetched_at")
 
 
 def bronze_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,7 +339,7 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the payloads table through the newest-reading upsert."""
     from thermoline.streaming import latest_readings
-    from thermoline.streaming.sinks import table_glob
+    from thermoline.streaming.inputs import table_glob
 
     root = fresh_dir(spark, "stream-latest")
     return latest_readings.run(spark, table_glob(tables_dir, "payloads"), f"{root}/table", f"{root}/checkpoint")
@@ -348,7 +348,7 @@ def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the payloads table through the watermarked per-day landing count."""
     from thermoline.streaming import late_landings
-    from thermoline.streaming.sinks import table_glob
+    from thermoline.streaming.inputs import table_glob
 
     root = fresh_dir(spark, "stream-late")
     return late_landings.run(spark, table_glob(tables_dir, "payloads"), f"{root}/table", f"{root}/checkpoint")
@@ -361,7 +361,7 @@ def silver_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     """Process the payloads table as a stream of landings into an incrementally
     maintained silver table; return the silver rows."""
     from thermoline.plans.incremental import IncrementalRefresh
-    from thermoline.streaming.sinks import table_glob
+    from thermoline.streaming.inputs import table_glob
 
     root = fresh_dir(spark, "incremental")
     job = IncrementalRefresh(spark, f"{root}/state", gold=False)
@@ -372,9 +372,39 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``silver_incremental_refresh``, also keeping the gold tables current;
     return the gold row counts."""
     from thermoline.plans.incremental import IncrementalRefresh
-    from thermoline.streaming.sinks import table_glob
+    from thermoline.streaming.inputs import table_glob
 
     root = fresh_dir(spark, "incremental")
     job = IncrementalRefresh(spark, f"{root}/state", gold=True)
     job.run(table_glob(tables_dir, "payloads"), f"{root}/checkpoint")
     return job.gold_counts()
+
+
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landings with the number of the batch in which they arrived; others have not arrived."""
+    batches = read_input(spark, tables_dir, "landing_batches").select("payload_id", "batch_no")
+    return _payloads(spark, tables_dir).join(batches, "payload_id")
+
+
+def silver_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each arrival batch changed in the silver daily table."""
+    from thermoline.plans.incremental import IncrementalRefresh
+
+    job = IncrementalRefresh(spark, fresh_dir(spark, "feed"), gold=False)
+    job.apply(_arrivals(spark, tables_dir))
+    return job.feed().select("batch_no", "location", "obs_date", "change", "temp_max", "temp_min")
+
+
+def batch_withdraw(spark: SparkSession, tables_dir: str, batch_no: int | None = None) -> DataFrame:
+    """Take an arrival batch, by default the largest, back out of the daily and gold tables; return the changed days."""
+    from thermoline.plans.incremental import IncrementalRefresh
+
+    if batch_no is None:
+        sizes = read_input(spark, tables_dir, "landing_batches").groupBy("batch_no").count()
+        largest = sizes.orderBy(F.desc("count"), "batch_no").first()
+        batch_no = largest.batch_no if largest else -1
+    job = IncrementalRefresh(spark, fresh_dir(spark, "withdraw"))
+    job.apply(_arrivals(spark, tables_dir))
+    status = F.expr("CASE change WHEN 'insert' THEN 'added' WHEN 'delete' THEN 'removed' ELSE 'changed' END").alias("status")
+    new = [F.when(F.col("change") != "delete", F.col(c)).alias(a) for c, a in (("temp_max", "new_max"), ("temp_min", "new_min"))]
+    return job.withdraw(batch_no).select("location", "obs_date", status, "old_max", "old_min", *new)

@@ -2,18 +2,17 @@
 
 Each landing has a file name ``<slug>_<snapshot date>.json``.  Landing the
 same name again on the same day replaces the earlier document; other days
-accumulate.  Bronze is stored as Parquet partitioned by ``snapshot_date``, so
-a run replaces only the days it landed (dynamic partition overwrite).
+accumulate.  Bronze is an append-only log of landings, and which document a
+file name stands for is settled on reading.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoline.sources.tables import checkpointed
+from thermoline.sources.versions import BatchLog
 
 BRONZE_SCHEMA = T.StructType(
     [
@@ -50,66 +49,29 @@ def latest_landings(landings: DataFrame) -> DataFrame:
     return landings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def land(spark: SparkSession, landings: DataFrame, bronze_path: str, read_back: bool = True) -> DataFrame | None:
-    """Land responses into the bronze folder and return all bronze documents
-    (``None`` when ``read_back`` is false).
+def _log(spark: SparkSession, bronze_path: str) -> BatchLog:
+    return BatchLog(spark, bronze_path, BRONZE_SCHEMA)
 
-    Documents already in bronze for the landed days compete with the new
-    landings by the same rule as :func:`latest_landings`, and the winners of
-    those days replace the days' partitions.  Landings of a subset of places
-    therefore keep that day's other places.  The merged rows are checkpointed
-    before the overwrite because the plan reads the folder it replaces.
-    """
-    new = landings.select(*BRONZE_COLUMNS)
-    existing = read_documents(spark, bronze_path, require=False)
-    if existing is not None:
-        days = new.select("snapshot_date").distinct()
-        carried = existing.join(days, "snapshot_date", "left_semi").select(*BRONZE_COLUMNS)
-        merged = checkpointed(latest_landings(new.unionByName(carried)))
-    else:
-        merged = latest_landings(new)
-    # Range partitioning on (day, file name) balances the write tasks from a
-    # sample: a busy day is split across tasks by file name, and each task
-    # writes a contiguous run of days, so every day gets few files.
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    parts = int(setting) if setting.isdigit() else 200
-    (
-        merged.repartitionByRange(parts, "snapshot_date", "source_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(bronze_path)
-    )
-    return read_documents(spark, bronze_path) if read_back else None
-
-
-def append(landings: DataFrame, bronze_path: str) -> None:
-    """Add landings to the bronze folder without reading what it holds.
-
-    A file name can then have several documents; :func:`latest_landings`
-    settles which one counts.
+
+def land(spark: SparkSession, landings: DataFrame, bronze_path: str) -> None:
+    """Add landings to bronze as one batch, without reading what it holds.
+
+    A landing that stops half-way leaves bronze as it was.
     """
-    landings.select(*BRONZE_COLUMNS).write.mode("append").partitionBy("snapshot_date").parquet(bronze_path)
+    _log(spark, bronze_path).append(landings)
+
+
+def read_landings(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Every landing in bronze, earlier ones of a file name too."""
+    return _log(spark, bronze_path).read().select(*BRONZE_COLUMNS)
 
 
-def read_documents(spark: SparkSession, bronze_path: str, require: bool = True) -> DataFrame | None:
-    """All current bronze documents, read with the declared schema.
+def read_documents(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The current bronze documents: the latest landing of each file name.
 
-    Raises when the folder is missing or empty (unless ``require`` is false,
-    in which case ``None`` is returned).
+    Raises when nothing has landed.
     """
-    try:
-        df = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
-    except AnalysisException as exc:
-        # Only a missing folder means that nothing has landed; any other error
-        # could hide documents that a merge would then overwrite.
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        if require:
-            raise FileNotFoundError(f"no bronze documents under {bronze_path}") from exc
-        return None
-    if not df.select("source_name").take(1):
-        if require:
-            raise FileNotFoundError(f"no bronze documents under {bronze_path}")
-        return None
-    return df
+    found = read_landings(spark, bronze_path)
+    if found.isEmpty():
+        raise FileNotFoundError(f"no bronze documents under {bronze_path}")
+    return latest_landings(found)

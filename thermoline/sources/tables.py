@@ -5,8 +5,7 @@ warehouse is a folder of Parquet tables grouped in namespaces
 (``<root>/<namespace>/<table>``); each table is also registered in the
 session catalog as ``<namespace>.<table>`` when possible.
 
-Writes never overwrite a path that the same plan reads: callers that refresh
-a table from itself materialise the new rows first (see ``checkpointed``).
+No write changes a file that is there already (see ``versions``).
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline import schemas
+from thermoline.sources.versions import complete_folders, folder_name, number_of
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,7 +50,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Stored Parquet tables under one root folder."""
+    """Stored Parquet tables under one root folder.
+
+    Each version of a table has a folder of its own, and the newest complete one
+    is the table.  Replacing a table stopped at any point leaves the old version.
+    """
 
     def __init__(self, spark: SparkSession, root: str, register: bool = True):
         self.spark = spark
@@ -58,32 +62,43 @@ class Warehouse:
         self.register = register
 
     def path(self, namespace: str, table: str) -> str:
+        """The folder that holds the table's versions."""
         return f"{self.root}/{namespace}/{table}"
 
+    def current(self, namespace: str, table: str) -> str | None:
+        """The folder of the table's newest complete version, if there is one."""
+        found = complete_folders(self.spark, self.path(namespace, table))
+        return f"{self.path(namespace, table)}/{found[-1]}" if found else None
+
     def replace(self, df: DataFrame, namespace: str, table: str, partition_by: list[str] | None = None) -> str:
-        """Create the namespace if absent, then replace the table's rows with ``df``."""
-        path = self.path(namespace, table)
-        writer = df.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        """Write ``df`` as the table's new version; return its folder.
+
+        ``df`` may read the table that it replaces.
+        """
+        current = self.current(namespace, table)
+        number = number_of(current.rsplit("/", 1)[1]) + 1 if current else 0
+        path = f"{self.path(namespace, table)}/{folder_name(number)}"
+        df.write.partitionBy(*partition_by or []).parquet(path)
         if self.register:
             self._register(namespace, table, path)
         return path
 
     def _register(self, namespace: str, table: str, path: str) -> None:
-        """Name the table in the session catalog.  The Parquet folder is the
-        table; a catalog that refuses the name leaves it readable by path."""
-        spark = self.spark
+        """Point the table's name in the session catalog to its new folder.  The
+        folder is the table; a catalog that refuses the name leaves it readable by path."""
+        spark, name = self.spark, f"`{namespace}`.`{table}`"
         try:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}'")
-            spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-            spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{path}'")
+            if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         except AnalysisException:
             pass
 
     def exists(self, namespace: str, table: str) -> bool:
-        """True when the table's folder holds a readable Parquet table."""
+        """True when the table has a complete version with a readable schema."""
         try:
             self.read(namespace, table).schema
         except AnalysisException:
@@ -91,4 +106,4 @@ class Warehouse:
         return True
 
     def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(namespace, table))
+        return self.spark.read.parquet(self.current(namespace, table) or self.path(namespace, table))

@@ -4,8 +4,8 @@ The event time of a landing is its snapshot (run) date.  The watermark trails
 the greatest snapshot date seen by ``delay``.  Spark closes a day (releases
 its state) at the end of the first micro-batch whose watermark passes it, and
 from the next micro-batch on drops landings for closed days instead of
-reopening them.  Counts are emitted in update mode and upserted per
-snapshot date, so days still open keep their running counts.
+reopening them.  Counts are emitted in update mode and appended to a log, where
+the newest count of a snapshot date is the one that holds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline import schemas
-from thermoline.streaming.sinks import upsert
+from thermoline.sources.versions import BatchLog
 
 
 def landing_counts(landings: DataFrame, delay: str = "3 days") -> DataFrame:
@@ -43,18 +43,15 @@ def run(
     counts = landing_counts(reader.parquet(source_path), delay).select(
         F.to_date("event_time").alias("snapshot_date"),
         "landings",
-        F.date_format("event_time", "yyyy-MM").alias("month"),
     )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, ["snapshot_date"], "month")
+    log = BatchLog(spark, table_path, "snapshot_date date, landings long")
 
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, batch_id: log.append(batch, batch_id) and None)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_path).select("snapshot_date", "landings")
+    return log.read().groupBy("snapshot_date").agg(F.max_by("landings", "batch").alias("landings"))

@@ -5,8 +5,9 @@ exact copies may arrive twice.  Each landing is flattened and only complete
 readings with a day count.  Per (location, day) the reading of the landing with
 the greatest ``fetched_at``, then ``payload_id``, then the lowest position stays:
 a ``max`` of a struct, which is commutative and idempotent, so the result never
-depends on arrival order or batch boundaries.  The table keeps what the order
-needs, so the stream itself holds no state.  It is partitioned by month of the day.
+depends on arrival order or batch boundaries.  Each micro-batch appends its own
+winners to a log, and the table is what wins among them, so the stream holds no
+state and a batch that is processed twice changes nothing.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from thermoline import schemas
 from thermoline.functions import documents as docs
 from thermoline.operators import clean
-from thermoline.streaming.sinks import upsert
+from thermoline.sources.versions import BatchLog
 
 KEYS = ["location", "day"]
 
 
 #: What decides between readings of one place and day, and the measures.
 ORDERED = ["fetched_at", "payload_id", "neg_pos", "temp_max", "temp_min"]
+ROWS = "location string, day string, fetched_at timestamp_ntz, payload_id long, neg_pos int, temp_max double, temp_min double"
 
 
 def landed_readings(landings: DataFrame) -> DataFrame:
@@ -36,14 +38,13 @@ def landed_readings(landings: DataFrame) -> DataFrame:
         (-F.col("pos")).alias("neg_pos"),
         "temp_max",
         "temp_min",
-        F.substring("day", 1, 7).alias("month"),
     )
 
 
 def newest(readings: DataFrame) -> DataFrame:
     """Per (location, day) the winning row."""
     best = F.max(F.struct(*ORDERED)).alias("_w")
-    return readings.groupBy(*KEYS, "month").agg(best).select(*KEYS, "_w.*", "month")
+    return readings.groupBy(*KEYS).agg(best).select(*KEYS, "_w.*")
 
 
 def run(
@@ -54,7 +55,7 @@ def run(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every landing file under ``source_path`` that the checkpoint has
-    not seen, upserting into ``table_path``; return the table as
+    not seen, adding to the log in ``table_path``; return the table as
     ``(location, obs_date, temp_max, temp_min, payload_id)``.
 
     A stopped run restarts from ``checkpoint_path`` without loss or double
@@ -65,7 +66,7 @@ def run(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, newest(landed_readings(batch)), table_path, KEYS, "month", newest)
+        BatchLog(batch.sparkSession, table_path, ROWS).append(newest(landed_readings(batch)), batch_id)
 
     query = (
         reader.parquet(source_path)
@@ -79,7 +80,5 @@ def run(
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    t = spark.read.parquet(table_path)
-    return t.select(
-        "location", docs.to_day(F.col("day")).alias("obs_date"), "temp_max", "temp_min", "payload_id"
-    )
+    t = newest(BatchLog(spark, table_path, ROWS).read())
+    return t.select("location", docs.to_day(F.col("day")).alias("obs_date"), "temp_max", "temp_min", "payload_id")
