@@ -7,8 +7,8 @@ import json
 import os
 import tempfile
 
-from thermoline.operators import landings
-from thermoline.sources.raw_files import read_drop_folder
+from thermoline.operators import landings, quality
+from thermoline.sources.raw_files import OPEN_BYTES, DropFolderReader, read_drop_folder
 
 
 def test_drop_folder_rows_and_verdicts(spark):
@@ -19,13 +19,26 @@ def test_drop_folder_rows_and_verdicts(spark):
         "inbox/a/são_paulo_2024-01-01.json": json.dumps(doc, ensure_ascii=False, indent=2),
         "inbox/a/broken_2024-01-01.json": '{"cidade_nome": "X", "daily": {"time": [',
         "inbox/a/notes.txt": "not a response",
+        "inbox/_hidden_2024-01-01.json": "",
     }
     for name, body in files.items():
         with open(os.path.join(root, name), "w", encoding="utf-8") as f:
             f.write(body)
     rows = read_drop_folder(spark, root)
-    assert rows.count() == 3
+    assert rows.count() == 4
     sizes = {r.file_name.rsplit("/", 1)[-1]: r.size_bytes for r in rows.collect()}
     assert sizes["são_paulo_2024-01-01.json"] == len(files["inbox/a/são_paulo_2024-01-01.json"].encode())
     verdicts = {r.file_name.rsplit("/", 1)[-1]: r.verdict for r in landings.validate_files(rows).collect()}
-    assert verdicts == {"são_paulo_2024-01-01.json": "ok", "broken_2024-01-01.json": "not_json"}
+    assert verdicts == {"são_paulo_2024-01-01.json": "ok", "broken_2024-01-01.json": "not_json", "_hidden_2024-01-01.json": "not_json"}
+    checks = {r.check_name: r.violations for r in quality.check_bronze_documents(rows).collect()}
+    assert checks == {"bronze_fields": 2, "bronze_alignment": 2}
+
+
+def test_files_are_dealt_to_tasks_by_size(spark, tmp_path):
+    for k in range(6):
+        (tmp_path / f"f{k}.json").write_text("é" * k)
+    groups = DropFolderReader(str(tmp_path), True, 2 * OPEN_BYTES).partitions()
+    assert [len(g.files) for g in groups] == [2, 2, 2]
+    assert sorted((r.size_bytes, r.body) for r in read_drop_folder(spark, str(tmp_path)).collect()) == [(2 * k, "é" * k) for k in range(6)]
+    (tmp_path / "none").mkdir()
+    assert read_drop_folder(spark, str(tmp_path / "none")).isEmpty()

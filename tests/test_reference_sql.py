@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests import compare
-from thermoline.plans import analytics_queries, reference_sql, table_queries
+from thermoline.plans import analytics_queries, fetch_queries, reference_sql, table_queries
 
 
 def _jobs():
@@ -15,12 +15,16 @@ def _jobs():
         sql = getattr(reference_sql, name)
         if not name.isupper() or not isinstance(sql, str) or not sql.lstrip().upper().startswith(("SELECT", "WITH")):
             continue
-        fn = getattr(table_queries, name.lower(), None) or getattr(analytics_queries, name.lower(), None)
-        if fn is not None:
+        if _job(name.lower()) is not None:
             out.append(name.lower())
     return sorted(out)
 
 
+def _job(name):
+    modules = (table_queries, analytics_queries, fetch_queries)
+    return next((getattr(m, name) for m in modules if hasattr(m, name)), None)
+
+
 JOBS = _jobs()
 
 
@@ -33,8 +37,7 @@ def test_reference_covers_the_core_jobs():
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_reference(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
-    fn = getattr(table_queries, name, None) or getattr(analytics_queries, name)
-    df = fn(spark, tables)
+    df = _job(name)(spark, tables)
     cols, ref_rows = compare.duckdb_rows(tables, getattr(reference_sql, name.upper()))
     assert df.columns == cols
     diff = compare.differences(df.collect(), ref_rows)

@@ -34,14 +34,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("--live", action="store_true", help="fetch from the weather service, not from recorded answers")
     parser.add_argument("--root", help="folder of the tables that full_refresh keeps")
-    parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"thermoline-{args.job}").getOrCreate()
     options = {k: v for k, v in (("live", args.live), ("root", args.root)) if v}
     df = _job(args.job)(spark, args.tables_dir, **options)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,13 +117,17 @@ def _missing(c: str, numeric: bool) -> Column:
     return (col.isNull() | F.isnan(col)) if numeric else col.isNull()
 
 
-def check_silver_contract(silver: DataFrame) -> DataFrame:
-    """No null place, day or measure (NaN counts as null for measures)."""
+def contract_checks() -> list[tuple[str, Column, Column]]:
     checks = []
     for c, numeric in (("location", False), ("obs_date", False), ("temp_max", True), ("temp_min", True)):
         v = F.count_if(_missing(c, numeric))
         checks.append((f"not_null_{c}", v, F.coalesce(v, F.lit(0)) == 0))
-    return _rows(silver, checks)
+    return checks
+
+
+def check_silver_contract(silver: DataFrame) -> DataFrame:
+    """No null place, day or measure (NaN counts as null for measures)."""
+    return _rows(silver, contract_checks())
 
 
 def check_silver_unique(silver: DataFrame) -> DataFrame:
@@ -133,9 +137,7 @@ def check_silver_unique(silver: DataFrame) -> DataFrame:
     return _rows(per_key, [("silver_unique", v, v == 0)])
 
 
-def check_silver_bounds(
-    silver: DataFrame, max_lower: float = -10.0, max_upper: float = 50.0, min_lower: float = -10.0
-) -> DataFrame:
+def bound_checks(max_lower: float = -10.0, max_upper: float = 50.0, min_lower: float = -10.0) -> list[tuple[str, Column, Column]]:
     """``max_lower < temp_max < max_upper`` and ``temp_min > min_lower``.
 
     Null and NaN values are ignored; a bound with no value to test fails with
@@ -152,7 +154,32 @@ def check_silver_bounds(
     ):
         v = F.count_if(tested & bad)
         checks.append((name, v, (F.count_if(tested) > 0) & (v == 0)))
-    return _rows(silver, checks)
+    return checks
+
+
+def check_silver_bounds(silver: DataFrame, **bounds: float) -> DataFrame:
+    """The stored table's measures lie within the bounds of :func:`bound_checks`."""
+    return _rows(silver, bound_checks(**bounds))
+
+
+class WriteChecks:
+    """The row checks of the daily table, counted while its rows are written.
+
+    Write ``watched(rows)`` instead of ``rows``; once that is done, ``results``
+    has what :func:`check_silver_contract` and :func:`check_silver_bounds` would
+    find in the stored table, without reading it.
+    """
+
+    def __init__(self) -> None:
+        self._seen = Observation()
+
+    def watched(self, silver: DataFrame) -> DataFrame:
+        checks = [*contract_checks(), *bound_checks()]
+        cells = [F.struct(F.coalesce(v.cast("long"), F.lit(0)), F.coalesce(p, F.lit(False))).alias(name) for name, v, p in checks]
+        return silver.observe(self._seen, *cells)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        return _from_values(spark, [(name, *cell) for name, cell in self._seen.get.items()])
 
 
 # ---- gold: the stored aggregate tables -------------------------------------------------

@@ -52,6 +52,14 @@ def fetch_restart(spark: SparkSession, tables_dir: str, live: bool = False) -> D
     return refresh.fetch_restart(spark, requests, path, day, transport)
 
 
+def fetch_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every place that has a recorded answer, asking again after temporary errors; list what became of each."""
+    answers = read_input(spark, tables_dir, "service_responses")
+    requests = fetch.with_answers(answers.select("location"), answers)
+    day = _run_date(spark, tables_dir, live=False)
+    return refresh.fetch_retry(spark, requests, fresh_dir(spark, "fetch-retry"), day, fetch.recorded_transport(), first_wait=0.1)
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, live: bool = False, root: str | None = None) -> DataFrame:
     """Fetch and land every place, then rebuild silver and gold; return gold row counts.
 

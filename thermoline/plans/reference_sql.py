@@ -664,3 +664,18 @@ SELECT coalesce(o.location, n.location) AS location, coalesce(o.obs_date, n.obs_
        o.temp_max AS old_max, o.temp_min AS old_min, n.temp_max AS new_max, n.temp_min AS new_min
 FROM old o FULL JOIN new n ON o.location IS NOT DISTINCT FROM n.location AND o.obs_date IS NOT DISTINCT FROM n.obs_date
 WHERE o.temp_max IS DISTINCT FROM n.temp_max OR o.temp_min IS DISTINCT FROM n.temp_min"""
+
+# The same checks over the rebuilt table instead of the older one.
+SILVER_WRITE_CHECKS = " UNION ALL ".join(
+    f"FROM ({sql.replace('FROM daily_history', f'FROM ({SILVER_REFRESH})')})" for sql in (CHECK_SILVER_CONTRACT, CHECK_SILVER_BOUNDS)
+)
+
+FETCH_RETRY = """WITH answers AS (
+    SELECT *, status = 429 OR status >= 500 AS passing,
+           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract(body, '$.daily') END AS d
+    FROM service_responses
+)
+SELECT location, status, CASE WHEN passing THEN 4 ELSE 1 END AS attempts,
+       CASE WHEN status >= 400 THEN 'failed' WHEN d IS NULL THEN 'unusable' ELSE 'landed' END AS outcome,
+       CASE WHEN status < 400 AND d IS NOT NULL THEN CAST(json_array_length(d, '$.time') AS INTEGER) END AS n_days
+FROM answers"""

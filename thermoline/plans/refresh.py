@@ -7,15 +7,18 @@ the previous layer intact and later steps never re-run earlier ones.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.functions import documents as docs
 from thermoline.operators import clean, landings, metrics, reports
+from thermoline.operators.quality import WriteChecks
 from thermoline.sources import bronze, fetch
 from thermoline.sources.csv_export import read_csv_text, write_csv
 from thermoline.sources.tables import Warehouse, checkpointed
+from thermoline.sources.versions import BatchLog
 
 SILVER = ("silver", "daily")
 GOLD_NAMESPACE = "gold"
@@ -29,16 +32,18 @@ def silver_refresh(
     run_ts: dt.datetime,
     keep: str = "first",
     origin: tuple[str, ...] = (),
+    checks: WriteChecks | None = None,
 ) -> DataFrame:
     """Rebuild the silver daily table from all bronze documents.
 
     Replaces ``silver.daily`` and writes a dated CSV copy under
     ``export_root``.  A malformed document fails the job while the table is
     being written.  ``origin`` names document columns that settle equal file
-    names and are kept in the table.  Returns the stored table.
+    names and are kept in the table.  ``checks`` count faulty rows as they are
+    written.  Returns the stored table.
     """
     silver = clean.build_silver(documents, run_ts=run_ts, keep=keep, origin=origin)
-    warehouse.replace(silver, *SILVER)
+    warehouse.replace(checks.watched(silver) if checks else silver, *SILVER)
     stored = warehouse.read(*SILVER)
     export_silver_csv(stored, export_root, run_ts)
     return stored
@@ -195,6 +200,58 @@ def fetch_restart(
     )
 
 
+ATTEMPTS = "location string, attempt int, status int, outcome string, n_days int"
+
+
+def fetch_retry(
+    spark: SparkSession,
+    requests: DataFrame,
+    root: str,
+    run_date: dt.date,
+    transport: fetch.Transport | None = None,
+    max_attempts: int = 4,
+    first_wait: float = 1.0,
+    concurrency: int = 8,
+    portion: int = 1000,
+) -> DataFrame:
+    """Ask for every place, again for those that failed for a time, and land each usable answer.
+
+    All places are asked once before any is asked again, so none waits for
+    another.  Before each further round the wait doubles.  Answers are landed
+    under ``root/bronze`` and attempts noted under ``root/attempts`` about
+    ``portion`` places at a time; a run that was stopped goes on from there and
+    asks only places without a final outcome.
+
+    Returns ``location, status, attempts, outcome, n_days``: ``landed``,
+    ``unusable`` (an answer that is no complete document) or ``failed``.
+    """
+    log = BatchLog(spark, f"{root}/attempts", ATTEMPTS)
+    for attempt in range(1, max_attempts + 1):
+        made = log.read()
+        settled = made.where(F.col("outcome").isNotNull() | (F.col("attempt") >= attempt)).select("location")
+        due = checkpointed(requests.join(settled, "location", "left_anti"))
+        places = due.count()
+        if places and attempt > 1:
+            time.sleep(first_wait * 2 ** (attempt - 2))
+        parts = -(-places // portion)
+        for k in range(parts):
+            part = due.where(F.pmod(F.xxhash64("location"), F.lit(parts)) == k)
+            got = checkpointed(fetch.answers(part, transport, concurrency))
+            seen = docs.inspect(got, "payload", keep=("location", "status", "fetched_at", "payload"))
+            seen = checkpointed(seen.select("location", "status", "fetched_at", "payload", "verdict", F.size("times").alias("n_days")))
+            usable = (F.col("status") < 400) & (F.col("verdict") == "ok")
+            bronze.land(spark, fetch.as_landings(seen.where(usable), run_date), f"{root}/bronze")
+            again = fetch.is_temporary(F.col("status")) & F.lit(attempt < max_attempts)
+            outcome = F.when(usable, "landed").when(F.col("status") < 400, "unusable").when(~again, "failed")
+            log.append(
+                seen.select(
+                    "location", F.lit(attempt).alias("attempt"), "status", outcome.alias("outcome"), F.when(usable, F.col("n_days")).alias("n_days")
+                )
+            )
+    last = F.max_by(F.struct("status", F.col("attempt").alias("attempts"), "outcome", "n_days"), "attempt").alias("last")
+    return log.read().groupBy("location").agg(last).select("location", "last.*")
+
+
 def full_refresh(
     spark: SparkSession,
     requests: DataFrame,

@@ -168,6 +168,14 @@ def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def silver_write_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and publish silver; return the row checks counted while it was written."""
+    payloads, root, checks = _payloads(spark, tables_dir), fresh_dir(spark, "warehouse"), quality.WriteChecks()
+    warehouse, run_ts = Warehouse(spark, root, register=False), default_run_ts(payloads)
+    refresh.silver_refresh(spark, bronze.latest_landings(payloads), warehouse, f"{root}/exports", run_ts, checks=checks)
+    return checks.results(spark)
+
+
 def silver_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_rows(spark, tables_dir, keep="latest")
 

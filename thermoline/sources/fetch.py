@@ -21,7 +21,7 @@ import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,42 @@ def fetch_payloads(requests: DataFrame, transport: Transport | None = None, conc
     return requests.repartition(concurrency).mapInPandas(fetch, FETCHED_SCHEMA)
 
 
+def is_temporary(status: Column) -> Column:
+    """Whether asking again later may help: too many requests, or a fault of the service."""
+    return (status == 429) | (status >= 500)
+
+
+def answers(requests: DataFrame, transport: Transport | None = None, concurrency: int = 8) -> DataFrame:
+    """One answer per request row, whatever it is: ``location, fetched_at, status, payload``.
+
+    ``payload`` is the body tagged with its place, null where it is no JSON
+    object.  A call without any answer counts as status 504.
+    """
+    call = transport or http_transport()
+
+    def tagged(body: str, location: str) -> str | None:
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            return None
+        return json.dumps(doc | {"cidade_nome": location}, ensure_ascii=False) if isinstance(doc, dict) else None
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                try:
+                    status, body = call(row)
+                except OSError as error:
+                    status, body = 504, str(error)
+                payload = tagged(body, row["location"]) if status < 400 else None
+                out.append((row["location"], dt.datetime.now(), status, payload))
+            yield pd.DataFrame(out, columns=["location", "fetched_at", "status", "payload"])
+
+    rows = "location string, fetched_at timestamp_ntz, status int, payload string"
+    return requests.repartition(concurrency).mapInPandas(ask, rows)
+
+
 def as_landings(fetched: DataFrame, run_date: dt.date) -> DataFrame:
     """Landing rows for the bronze layer: file name ``<slug>_<run date>.json``."""
     day = F.lit(run_date).cast("date")
