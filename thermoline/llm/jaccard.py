@@ -225,14 +225,16 @@ def _link_counts(classes: DataFrame, texts: DataFrame, sets: DataFrame, threshol
     return found.union(members.filter("size = 2").select("first_id", F.lit(1).cast("long")))
 
 
-def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.998, size: int = 5) -> DataFrame:
+def similar_texts(
+    docs: DataFrame, threshold: float = 0.8, recall: float = 0.998, size: int = 5, count_links: bool = True
+) -> DataFrame:
     """One row per document: ``doc_id, class_id, n_links, n_copies``.
 
     Two texts are linked when their sets of ``size``-word shingles have a
     Jaccard similarity of ``threshold`` or more.  Texts that are linked, also
     through others, are one class, named by its smallest ``doc_id``.  ``n_copies``
     counts the documents with exactly this set, ``n_links`` the different texts
-    of its class that this one is similar to.
+    of its class that this one is similar to; without ``count_links`` it is null.
 
     A text of fewer than ``size`` words is one shingle.  A null text or one
     without words is in a class of its own.  Columns other than ``doc_id`` and
@@ -292,7 +294,10 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.998
 
     links = links.distinct().checkpoint()
     classes = components(links).select(F.col("node").alias("first_id"), "component")
-    ends = _link_counts(classes, texts, sets, threshold)
+    if count_links:
+        ends = _link_counts(classes, texts, sets, threshold)
+    else:
+        ends = classes.select("first_id", F.lit(None).cast("long").alias("n_links"))
     groups = copies.join(classes, "first_id", "left").join(ends, "first_id", "left").checkpoint()
     members = described.select("doc_id", "n", "print").join(groups, ["n", "print"])
     return (
@@ -301,7 +306,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.998
         .select(
             "doc_id",
             F.coalesce("component", "first_id", "doc_id").alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("n_links", F.lit(0 if count_links else None)).alias("n_links"),
             F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
         )
     )

@@ -1,59 +1,48 @@
 """Passages that repeat across documents, wherever they stand in a text.
 
-Of every ``WINDOW`` neighbouring shingles the one with the smallest hash is an
-anchor, so texts that share a run of ``WINDOW + 4`` words share an anchor in it.
-Each anchor is compared with the document that has it and the smallest id: the
-run around it is followed to both sides while the words agree, and neighbouring
-runs of the same two documents are one passage when the whole is similar.
-
-Lines too short for that are compared as a whole: they are banded by MinHash,
-those that collide are compared on their shingles, and linked ones form a class.
-A first reading finds the anchors and bands that occur in more than one document;
-only those are kept.
+Texts are cut into pieces at points that their own words set: of every
+``WINDOW`` neighbouring five-word shingles the one with the smallest hash starts a
+piece.  A passage is therefore cut alike wherever it stands, and a piece that an
+earlier document has too is a repeated one.  Repeated pieces in a row are one
+passage, which is followed to both sides as far as some other document has the
+same words there.
+
+Lines too short to hold a whole piece are compared as they are: their MinHash
+bands must occur in several documents, equal lines become one, similar ones are
+joined and verified on their shingles, and linked lines form a class.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoline.llm.graph import components
-from thermoline.llm.jaccard import GROUP, joined, passes, slot_filter
+from thermoline.llm.jaccard import passes, runs_needed, similar_texts, slot_filter
 from thermoline.llm.text import mixed, shingles, windowed, words
 from thermoline.sources.tables import fresh_dir
 
-#: Shingles of which one is an anchor.
-WINDOW = 16
-#: Words in a shingle, and in a passage that isn't a whole line.
+#: Shingles of which one starts a piece.
+WINDOW = 10
+#: Words in a shingle.
 SHINGLE = 5
-LEAST = 27
-#: MinHash functions, of which bands use the first ones.
-FUNCTIONS = 16
-#: Contents up to which a bucket is joined with itself.
-FEW = 8
+#: Words from which on a passage always holds a whole piece.
+LEAST = 2 * WINDOW + SHINGLE - 1
 #: Values that a task gathers before it hands them on.
 BLOCK = 1 << 17
-#: Bits of the filter for bands that occur in several documents.
+#: Bits of the filters for pieces and bands that occur in several documents.
 FILTER_BITS = 1 << 26
-#: Splits after which a bucket is compared whatever its size.
-DEPTH = 12
 
-_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_POWERS = np.cumprod(np.full(WINDOW + 1, np.uint64(0x9E3779B97F4A7C15)))
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def bands_needed(threshold: float, recall: float) -> int:
-    """Bands of one MinHash each with which a pair at the threshold collides with the given probability."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold)))
-
-
-def anchors(s: np.ndarray) -> np.ndarray:
-    """Places of the anchors among a text's shingles; none in a text too short for a passage."""
-    if len(s) < LEAST - SHINGLE + 1:
+def cuts(s: np.ndarray) -> np.ndarray:
+    """Places among a text's shingles at which pieces start; none in a text too short for a passage."""
+    if len(s) < 2 * WINDOW:
         return np.zeros(0, np.int64)
     low = windowed(s, WINDOW, np.minimum)
     # A shingle is the smallest of some window when no window around it has only smaller ones.
@@ -61,6 +50,11 @@ def anchors(s: np.ndarray) -> np.ndarray:
     return np.flatnonzero(windowed(around, WINDOW, np.maximum) == s)
 
 
+def pieces(s: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number for the content of each piece."""
+    return np.add.reduceat(mixed(s * np.uint64(3)), at).view(np.int64) if len(at) else at
+
+
 def short_lines(text: bytes, first: np.ndarray, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last word of each line with a shingle but too short for a passage, and its shingles.
 
@@ -81,187 +75,210 @@ def sampled(members: np.ndarray, functions: int) -> np.ndarray:
     return np.stack([mixed((members * f).min(axis=1)) for f in _FACTORS[:functions]], axis=1).view(np.int64)
 
 
-def _marks(docs: DataFrame, bands: int) -> DataFrame:
-    """``mark``, an anchor or a band of a short line, once for each document that has it."""
+def _characters(data: bytes) -> np.ndarray:
+    """Characters before each byte of a text and before its end."""
+    return np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found, held = [], 0
-            for i in range(b.num_rows):
-                text = b.column(0)[i].as_py() or ""
-                hashes, first, _ = words(text)
-                s = shingles(hashes)
-                low = sampled(short_lines(text.encode("utf-8", "surrogatepass"), first, s)[2], bands)
-                found.append(np.unique(np.concatenate([low.ravel(), s[anchors(s)].view(np.int64)])))
-                held += len(found[-1])
-                if held > BLOCK or i == b.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["mark"])
-                    found, held = [], 0
 
-    return docs.select("text").mapInArrow(rows, "mark long")
-
-
-def _gathered(lines: list[tuple[np.ndarray, ...]], found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    """Lines and anchors of several documents; only the first of equal lines carries its bands and shingles."""
-    names = ["owner", "start", "end", "doc_id", "bands", "members", "gap", "first"]
-    if lines:
-        *plain, bands, members = (np.concatenate(c) for c in zip(*lines, strict=True))
-        first = np.zeros(len(bands), bool)
-        first[np.unique(plain[-1], return_index=True)[1]] = True
-        columns = [pa.array(c) for c in plain]
-        for x in (bands, members):
-            ends = np.concatenate([[0], np.cumsum(first * x.shape[1])]).astype(np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x[first].ravel())))
-        columns += [pa.nulls(len(bands), pa.int64()), pa.nulls(len(bands), pa.bool_())]
-        yield pa.RecordBatch.from_arrays(columns, names)
-    if found:
-        owner, start, anchor, gap, first = (pa.array(np.concatenate(c)) for c in zip(*found, strict=True))
-        none = [pa.nulls(len(owner), t) for t in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays([owner, start, none[0], anchor, *none[1:], gap, first], names)
-
-
-def _repeated(docs: DataFrame, shared: np.ndarray, bands: int) -> DataFrame:
-    """The short lines and the anchors that the filter lets pass; anchors have a ``gap``.
-
-    Lines have their place in characters, anchors in words.  ``gap`` stands for
-    the words up to the document's next anchor.
-    """
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """One batch of the documents' columns; a matrix becomes a column of lists."""
+    columns = []
+    for parts, field in zip(zip(*rows, strict=True), schema, strict=True):
+        x = np.concatenate(parts)
+        if x.ndim == 2:
+            ends = np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x.ravel(), field.type.value_type)))
+        else:
+            columns.append(pa.array(x, field.type))
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _read(docs: DataFrame, found_in, schema: pa.Schema, types: str) -> DataFrame:
+    """The rows that ``found_in`` finds in each document's ``(id, text, word hashes, first bytes, ends, shingles)``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lines, found, held = [], [], 0
-            for i in range(b.num_rows):
-                owner, text = b.column(0)[i].as_py(), b.column(1)[i].as_py() or ""
+            found, held = [], 0
+            for owner, value in zip(b.column(0).to_pylist(), b.column(1), strict=True):
+                text = value.as_py() or ""
                 hashes, first, after = words(text)
-                data, s = text.encode("utf-8", "surrogatepass"), shingles(hashes)
-                starts, last, members = short_lines(data, first, s)
-                low = sampled(members, bands)
-                hit = passes(shared, low).any(axis=1)
-                if hit.any():
-                    starts, last, members, low = starts[hit], last[hit], members[hit], low[hit]
-                    chars = _characters(data)
-                    # Equal lines get equal numbers, which stand for them from here on.
-                    content = mixed(members * np.uint64(3)).sum(axis=1, dtype=np.uint64).view(np.int64)
-                    # Half of each hash is enough to compare lines that share a band.
-                    half = members.astype(np.uint32).view(np.int32)
-                    lines.append((np.full(len(starts), owner), chars[first[starts]], chars[after[last]], content, low, half))
-                    held += len(starts)
-                at = anchors(s)
-                if len(at):
-                    gap = np.add.reduceat(mixed(s * np.uint64(3)), at).view(np.int64)
-                    anchor = s[at].view(np.int64)
-                    new = np.zeros(len(at), bool)
-                    new[np.unique(anchor, return_index=True)[1]] = True
-                    hit = passes(shared, anchor)
-                    found.append((np.full(hit.sum(), owner, np.int64), at[hit], anchor[hit], gap[hit], new[hit]))
-                    held += len(found[-1][0])
+                columns = found_in(owner, text.encode("utf-8", "surrogatepass"), hashes, first, after, shingles(hashes, SHINGLE))
+                if len(columns[0]):
+                    found.append(columns)
+                    held += len(columns[0])
                 if held > BLOCK:
-                    yield from _gathered(lines, found)
-                    lines, found, held = [], [], 0
-            yield from _gathered(lines, found)
+                    yield _table(found, schema)
+                    found, held = [], 0
+            if found:
+                yield _table(found, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, "owner long, start long, end long, doc_id long, bands array<long>, members array<int>, gap long, first boolean"
-    )
+    return docs.select("doc_id", "text").mapInArrow(rows, types)
 
 
-def _characters(data: bytes) -> np.ndarray:
-    """Characters before each byte of a text and before its end."""
-    return np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
+def _marks(docs: DataFrame, bands: int) -> DataFrame:
+    """``mark``, a piece or a band of a short line, once for each document that has it."""
+
+    def marks(owner, data, hashes, first, after, s):
+        low = sampled(short_lines(data, first, s)[2], bands)
+        return (np.unique(np.concatenate([low.ravel(), pieces(s, cuts(s))])),)
+
+    return _read(docs, marks, pa.schema([("mark", pa.int64())]), "mark long")
 
 
-def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, edge, near, chars``: the words next to the wanted anchors, nearest first.
+def _shared_lines(docs: DataFrame, shared: np.ndarray, bands: int) -> DataFrame:
+    """``owner, start, end, content, line`` of the short lines that the filter lets pass, in characters."""
 
-    An ``edge`` is twice the anchor's place, and one more for the words after it.
-    ``chars`` has the character at which a passage starts or ends that takes in
-    none, one, two and more of these words.
+    def lines(owner, data, hashes, first, after, s):
+        start, last, members = short_lines(data, first, s)
+        hit = passes(shared, sampled(members, bands)).any(axis=1) if len(start) else np.zeros(0, bool)
+        start, last, members = start[hit], last[hit], members[hit]
+        text = np.array([data[a:b].decode("utf-8", "replace") for a, b in zip(first[start], after[last], strict=True)], object)
+        # Equal lines get equal numbers, which stand for them from here on.
+        content = mixed(members * np.uint64(3)).sum(axis=1, dtype=np.uint64).view(np.int64)
+        chars = _characters(data) if len(start) else np.zeros(1, np.int64)
+        return np.full(len(start), owner), chars[first[start]], chars[after[last]], content, text
+
+    names = [(c, pa.int64()) for c in ("owner", "start", "end", "content")]
+    return _read(docs, lines, pa.schema([*names, ("line", pa.string())]), "owner long, start long, end long, content long, line string")
+
+
+def _shared_pieces(docs: DataFrame, shared: np.ndarray) -> DataFrame:
+    """``owner, nth, piece, start, end, new`` of the pieces that the filter lets pass.
+
+    These are their place, first and last word; ``new`` is 1 at a document's first piece of equal ones.
     """
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for i in range(b.num_rows):
-                text = b.column(1)[i].as_py()
-                hashes, first, after = words(text)
-                chars = _characters(text.encode("utf-8", "surrogatepass"))
-                edges = b.column(2)[i].values.to_numpy()
-                for k in range(0, len(edges), 4096):
-                    edge = edges[k : k + 4096]
-                    right = (edge & 1).astype(bool)[:, None]
-                    place = (edge >> 1)[:, None] + np.where(right, SHINGLE - 1 + np.arange(LEAST + 1), -np.arange(LEAST + 1))
-                    there = (place >= 0) & (place < len(hashes))
-                    place = np.clip(place, 0, len(hashes) - 1)
-                    at = np.where(right, chars[after[place]], chars[first[place]])
-                    columns = [pa.array(np.full(len(edge), b.column(0)[i].as_py(), np.int64)), pa.array(edge)]
-                    near = hashes[place].astype(np.uint32).view(np.int32)
-                    for x, used in ((near[:, 1:], there[:, 1:]), (at.astype(np.int32), there)):
-                        ends = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
-                        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x[used])))
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "edge", "near", "chars"])
-
-    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "edges")
-    return texts.mapInArrow(rows, "doc_id long, edge long, near array<int>, chars array<int>")
-
-
-def _runs(found: DataFrame) -> DataFrame:
-    """Anchors in a row that a document has like the first document with them, and equal words between them."""
-    place = F.struct("owner", "start", "gap")
-    held = found.groupBy("doc_id").agg(F.min(place).alias("held"), F.count_if("first").alias("n_docs")).filter("n_docs > 1")
-    # Stored, so that the join is between plain shuffles, which Spark can split where an anchor is very common.
-    held = _stored(held)
-    met = found.join(held, "doc_id").filter("owner <> held.owner")
-    met = met.select("owner", "start", "n_docs", F.col("held.owner").alias("holder"), F.col("held.start").alias("at"), (F.col("gap") == F.col("held.gap")).alias("same"))
-    by_start = Window.partitionBy("owner").orderBy("start")
-    before = F.lag(F.struct("holder", (F.col("start") - F.col("at")).alias("shift"), "same")).over(by_start)
-    met = met.withColumn("before", before)
-    goes_on = F.col("before.same") & (F.col("before.holder") == F.col("holder")) & (F.col("before.shift") == F.col("start") - F.col("at"))
-    met = met.withColumn("run", F.sum(F.when(goes_on, 0).otherwise(1)).over(by_start))
-    return met.groupBy("owner", "run").agg(
-        F.min("holder").alias("holder"), F.min("start").alias("start"), F.max("start").alias("last"),
-        F.min("at").alias("at"), F.max("n_docs").alias("n_docs"),
-    )
+    def found(owner, data, hashes, first, after, s):
+        at = cuts(s)
+        piece = pieces(s, at)
+        ends = np.append(at[1:], len(s)) + SHINGLE - 2
+        hit = np.flatnonzero(passes(shared, piece)) if len(at) else at
+        new = np.zeros(len(at), np.int64)
+        new[np.unique(piece, return_index=True)[1]] = 1
+        return np.full(len(hit), owner), hit, piece[hit], at[hit], ends[hit], new[hit]
+
+    names = ["owner", "nth", "piece", "start", "end", "new"]
+    return _read(docs, found, pa.schema([(c, pa.int64()) for c in names]), ", ".join(f"{c} long" for c in names))
+
+
+def _edge(piece, right):
+    """A number for one side of a piece."""
+    return mixed(piece.view(np.uint64) * np.uint64(2) + np.uint64(right)).view(np.int64)
+
 
+def _edges(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``owner, nth, right, keys, chars``: what stands beside the pieces at which passages end.
 
-def _passages(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """``owner, start, end, first_id, n_docs, removed`` of each shared passage, in both documents."""
-    runs = _stored(_runs(found))
-    ends = F.array(F.struct((2 * F.col("start")).alias("edge"), (2 * F.col("at")).alias("other")),
-                   F.struct((2 * F.col("last") + 1).alias("edge"), (2 * (F.col("last") - F.col("start") + F.col("at")) + 1).alias("other")))
-    edges = runs.select("owner", "run", "holder", "n_docs", F.inline(ends))
-    wanted = edges.select(F.col("owner").alias("doc_id"), "edge").union(edges.select("holder", "other"))
-    around = _stored(_surroundings(docs, wanted.groupBy("doc_id").agg(F.collect_set("edge").alias("edges"))))
-    mine = around.select(F.col("doc_id").alias("owner"), "edge", "near", "chars")
-    theirs = around.select(F.col("doc_id").alias("holder"), F.col("edge").alias("other"), F.col("near").alias("near2"), F.col("chars").alias("chars2"))
-    both = edges.join(mine, ["owner", "edge"]).join(theirs, ["holder", "other"])
-    agree = F.zip_with("near", "near2", lambda x, y: F.coalesce(x == y, F.lit(False)))
-    stop = F.array_position(agree, False).cast("int")
-    more = F.when(stop == 0, F.size(agree)).otherwise(stop - 1)
-    both = both.withColumn("more", more).select("*", F.get("chars", F.col("more")).alias("char"), F.get("chars2", F.col("more")).alias("char2"))
-    left = F.col("edge") % 2 == 0
-    word = lambda edge: F.when(left, F.floor(F.col(edge) / 2) - F.col("more")).otherwise(F.floor(F.col(edge) / 2) + SHINGLE + F.col("more"))
-    # The smaller of a run's two edges is its start.
-    sides = {"w": word("edge"), "c": F.col("char"), "v": word("other"), "d": F.col("char2")}
-    whole = both.groupBy("owner", "holder", "run").agg(
-        F.max("n_docs").alias("n_docs"), *[f(x).alias(f"{n}{k}") for n, x in sides.items() for k, f in enumerate((F.min, F.max))]
+    A passage goes on for ``WINDOW`` words at most, or it would hold another
+    piece.  ``keys`` has a number for the piece with one, two and more of these
+    words, ``chars`` the character at which it starts or ends with none, one and more.
+    """
+
+    def found(owner, data, hashes, first, after, s):
+        at = cuts(s)
+        piece, stops = pieces(s, at), np.append(at[1:], len(s)) + SHINGLE - 2
+        out, chars = [], None
+        for right in (False, True) if len(at) else ():
+            edge = _edge(piece, right)
+            hit = np.flatnonzero(passes(wanted, edge))
+            if not len(hit):
+                continue
+            chars = _characters(data) if chars is None else chars
+            step = np.arange(WINDOW + 1) * (1 if right else -1)
+            place = (stops if right else at)[hit][:, None] + step
+            there = (place >= 0) & (place < len(hashes))
+            place = np.clip(place, 0, len(hashes) - 1)
+            keys = np.where(there, hashes[place], mixed(np.array([owner]).view(np.uint64)))
+            keys[:, 0] = edge[hit].view(np.uint64)
+            # Beyond the text's end no two documents agree: the keys there hold the document's own id.
+            keys = mixed(np.cumsum(keys * _POWERS, axis=1, dtype=np.uint64))[:, 1:].view(np.int64)
+            beside = chars[(after if right else first)[place]]
+            out.append((np.full(len(hit), owner), hit, np.full(len(hit), int(right)), keys, beside))
+        if not out:
+            return (np.zeros(0, np.int64),)
+        return tuple(np.concatenate(c) for c in zip(*out, strict=True))
+
+    names = [("owner", pa.int64()), ("nth", pa.int64()), ("right", pa.int32()), ("keys", pa.list_(pa.int64())), ("chars", pa.list_(pa.int32()))]
+    return _read(docs, found, pa.schema(names), "owner long, nth long, right int, keys array<long>, chars array<int>")
+
+
+def _long_passages(docs: DataFrame, shared: np.ndarray, threshold: float) -> DataFrame:
+    """``owner, start, end, first_id, n_docs, removed`` of the passages that hold whole pieces."""
+    found = _stored(_shared_pieces(docs, shared))
+    holders = found.groupBy("piece").agg(F.min("owner").alias("first_id"), F.sum("new").alias("n_docs"))
+    holders = _stored(holders.filter("n_docs > 1"))
+    # Plain shuffles on both sides, which Spark can split where a piece is very common.
+    met = found.join(holders, "piece").withColumn("removed", F.col("owner") != F.col("first_id"))
+    in_row = Window.partitionBy("owner", "removed").orderBy("nth")
+    met = met.withColumn("row", F.col("nth") - F.row_number().over(in_row))
+    runs = met.groupBy("owner", "removed", "row").agg(
+        F.min("first_id").alias("first_id"),
+        F.max("n_docs").alias("n_docs"),
+        F.min(F.struct("nth", "start", "piece")).alias("left"),
+        F.max(F.struct("nth", "end", "piece")).alias("right"),
+    )
+    runs = _stored(runs)
+
+    sides = F.inline(F.array(F.struct(F.col("left.piece").alias("piece"), F.lit(0).alias("right")), F.struct(F.col("right.piece").alias("piece"), F.lit(1).alias("right"))))
+    ends = runs.select(sides).distinct()
+    numbered = ends.mapInArrow(_numbered, "edge long")
+    around = _stored(_edges(docs, slot_filter(numbered, FILTER_BITS)))
+    keys = around.select("owner", F.explode("keys").alias("key")).groupBy("key")
+    keys = _stored(keys.agg(F.min("owner").alias("low"), F.max("owner").alias("high")).filter("low < high"))
+
+    own = []
+    for right, name in enumerate(("left", "right")):
+        own.append(runs.select("owner", "removed", "row", F.lit(right).alias("right"), F.col(name)["nth"].alias("nth")))
+    at = own[0].union(own[1]).join(around, ["owner", "nth", "right"])
+    steps = at.select("owner", "removed", "row", "right", F.posexplode("keys").alias("step", "key")).join(keys, "key")
+    # What is removed must go on in an earlier document, what stays in a later one.
+    steps = steps.filter((F.col("removed") & (F.col("low") < F.col("owner"))) | (~F.col("removed") & (F.col("high") > F.col("owner"))))
+    most = steps.groupBy("owner", "removed", "row", "right").agg((F.max("step") + 1).alias("more"))
+    side = at.join(most, ["owner", "removed", "row", "right"], "left").withColumn("more", F.coalesce("more", F.lit(0)))
+    side = side.groupBy("owner", "removed", "row").agg(
+        *[
+            F.max(F.when(F.col("right") == right, value)).alias(f"{name}{right}")
+            for right in (0, 1)
+            for name, value in (("c", F.get("chars", F.col("more"))), ("more", F.col("more")))
+        ]
     )
-    # Two runs are one passage when the shingles in them are most of those in the whole, in both documents.
-    by_word = Window.partitionBy("owner", "holder").orderBy("w0", "w1", "run")
-    last = F.lag(F.struct("w0", "w1", "v0")).over(by_word)
-    whole = whole.withColumn("last", last)
+    spans = runs.join(side, ["owner", "removed", "row"]).select(
+        "owner", "removed", "first_id", "n_docs", "c0", "c1",
+        (F.col("left.start") - F.col("more0")).alias("w0"), (F.col("right.end") + F.col("more1") + 1).alias("w1"),
+    )
+    # Passages with few changed words between them are one: the shingles that both
+    # texts have are most of those in the whole, if the other text is as long.
+    by_word = Window.partitionBy("owner", "removed").orderBy("w0", "w1")
+    last = F.lag(F.struct("w0", "w1")).over(by_word)
     less = SHINGLE - 1
-    common = F.col("w1") - F.greatest("w0", "last.w1") + F.col("last.w1") - F.col("last.w0") - F.when(F.col("w0") > F.col("last.w1"), 2 * less).otherwise(less)
-    total = F.greatest("w1", "last.w1") - F.col("last.w0") + F.col("v1") - F.col("last.v0") - 2 * less
-    near = (F.col("v0") >= F.col("last.v0")) & (common >= threshold * (total - common))
-    whole = whole.withColumn("passage", F.sum(F.when(near, 0).otherwise(1)).over(by_word))
-    spans = whole.groupBy("owner", "holder", "passage").agg(
-        F.max("n_docs").alias("n_docs"), *[f(f"{n}{k}").alias(f"{n}{k}") for n in "wcd" for k, f in enumerate((F.min, F.max))]
+    changed = F.greatest(F.col("w0") - F.col("last.w1") + less, F.lit(0))
+    common = F.greatest(F.col("w1") - F.col("last.w0") - less - changed, F.lit(0))
+    near = common >= threshold * (common + 2 * changed)
+    spans = spans.withColumn("last", last).withColumn("passage", F.sum(F.when(near, 0).otherwise(1)).over(by_word))
+    spans = spans.groupBy("owner", "removed", "passage").agg(
+        F.min("c0").cast("long").alias("start"), F.max("c1").cast("long").alias("end"), F.min("first_id").alias("first_id"),
+        F.max("n_docs").alias("n_docs"), (F.max("w1") - F.min("w0")).alias("words"),
     )
-    spans = _stored(spans.filter(F.col("w1") - F.col("w0") >= LEAST).drop("passage", "w0", "w1"))
-    removed = spans.select("owner", F.col("c0").alias("start"), F.col("c1").alias("end"), F.col("holder").alias("first_id"), "n_docs", F.lit(True).alias("removed"))
-    # Many documents can share one passage with the same first document.
-    kept = spans.groupBy("holder", "d0").agg(F.max("d1").alias("d1"), F.max("n_docs").alias("n_docs"))
-    kept = kept.groupBy("holder", "d1").agg(F.min("d0").alias("d0"), F.max("n_docs").alias("n_docs"))
-    return removed.union(kept.select("holder", "d0", "d1", "holder", "n_docs", F.lit(False)))
+    return spans.filter(F.col("words") >= LEAST).select("owner", "start", "end", "first_id", "n_docs", "removed")
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        piece, right = b.column(0).to_numpy(), b.column(1).to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(_edge(np.ascontiguousarray(piece), right.astype(np.uint64)))], ["edge"])
+
+
+def _line_passages(docs: DataFrame, shared: np.ndarray, bands: int, threshold: float) -> DataFrame:
+    """``owner, start, end, first_id, n_docs, removed`` of short lines like one in another document."""
+    found = _stored(_shared_lines(docs, shared, bands))
+    contents = found.groupBy(F.col("content").alias("doc_id")).agg(F.first("line").alias("text"))
+    names = similar_texts(_stored(contents), threshold, count_links=False)
+    owned = found.join(names.select(F.col("doc_id").alias("content"), F.col("class_id").alias("class")), "content")
+    owned = _stored(owned.select("owner", "start", "end", "class"))
+    classes = owned.select("class", "owner").distinct().groupBy("class")
+    classes = _stored(classes.agg(F.min("owner").alias("first_id"), F.count("*").alias("n_docs")).filter("n_docs > 1"))
+    removed = (F.col("owner") != F.col("first_id")).alias("removed")
+    return owned.join(classes, "class").select("owner", "start", "end", "first_id", "n_docs", removed)
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -271,79 +288,27 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _salted(k: int) -> Callable[[Column], Column]:
-    """A hash of a shingle that differs between buckets and branches."""
-    return lambda member: F.xxhash64(member, "path", "branch", F.lit(k))
-
-
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """The passages that documents have in common: ``doc_id, start, end, first_id, n_docs, removed``.
 
     ``start`` and ``end`` are characters of the text.  A passage has ``LEAST``
-    words or more and reaches as far as the words agree; changed words inside it
-    belong to it while the Jaccard similarity of the five-word shingles is
-    ``threshold`` or more.  Shorter passages are whole lines of five words or
-    more, similar by the same measure, also through others.  Overlapping passages
-    with the same fate are one.  A passage stays in the document with the smallest
-    id, ``first_id``, and is ``removed`` from the others; ``n_docs`` is the largest
-    number of documents that share one of its lines or shingles.  Documents without a
-    common passage, among them those with null or short text, have no row, and
-    what repeats only within one document isn't reported.  Columns other than
-    ``doc_id`` and ``text`` are ignored.
+    words or more, each part of which another document has; a few changed words
+    inside it belong to it while, by its length, the Jaccard similarity of the
+    five-word shingles is ``threshold`` or more.  Shorter passages are whole lines
+    of five words or more, similar by the same measure, also through others.
+    Overlapping passages with the same fate are one.  What an earlier document has
+    is ``removed``; the first one keeps it.  ``first_id`` is the first document with a part of it.  ``n_docs`` is the
+    largest number of documents that share one of its pieces or lines.
+
+    Documents without a common passage, among them those with null or short text,
+    have no row, and what repeats only within one document isn't reported.  Columns
+    other than ``doc_id`` and ``text`` are ignored; an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
-    bands = bands_needed(threshold, recall)
-    shared = _marks(docs, bands).groupBy("mark").count().filter("count > 1").select("mark")
-    both = _stored(_repeated(docs, slot_filter(shared, FILTER_BITS), bands))
-    long = _passages(docs, both.filter("gap IS NOT NULL").select("owner", "start", "doc_id", "gap", "first"), threshold)
-    found = both.filter("gap IS NULL")
-
-    # From here ``doc_id`` is the number of a line's content: equal lines are one.
-    contents = found.filter("size(members) > 0").select("doc_id", "bands", F.array_distinct("members").alias("members"))
-    contents = _stored(contents.dropDuplicates(["doc_id"]))
-    rows = contents.select("doc_id", F.explode("bands").alias("path"))
-    links, depth = None, 0
-    while True:
-        sizes = rows.groupBy("path").count().filter("count > 1")
-        rows = _stored(rows.join(sizes, "path"))
-        fits = F.lit(True) if depth >= DEPTH else F.col("count") <= GROUP
-        # Nearly all buckets hold two or three contents; those are paired by number first.
-        few, more = rows.filter(F.col("count") <= FEW), rows.filter(fits & (F.col("count") > FEW))
-        pairs = few.alias("x").join(few.alias("y"), (F.col("x.path") == F.col("y.path")) & (F.col("x.doc_id") < F.col("y.doc_id")))
-        pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-        for end, members in (("a", "p"), ("b", "q")):
-            pairs = pairs.join(contents.select(F.col("doc_id").alias(end), F.col("members").alias(members)), end)
-        common = F.size(F.array_intersect("p", "q"))
-        pairs = pairs.filter(common >= threshold * (F.size("p") + F.size("q") - common)).select("a", "b")
-        more = more.join(contents, "doc_id").select("path", "doc_id", "members")
-        near = more.groupBy("path").applyInArrow(lambda t: joined(t, threshold), "a long, b long")
-        near = near.union(pairs).distinct().checkpoint()
-        links = near if links is None else links.union(near)
-        large = rows.filter(~fits)
-        if not large.take(1):
-            break
-        # A large bucket is split by two more hashes, three times.
-        depth += 1
-        split = large.select("doc_id", "path", F.explode(F.array(*map(F.lit, range(3)))).alias("branch"))
-        low = [F.array_min(F.transform("members", _salted(k))) for k in range(2)]
-        longer = F.xxhash64("path", "branch", *low).alias("path")
-        rows = split.join(contents.select("doc_id", "members"), "doc_id").select("doc_id", longer)
-
-    # Stored as a table, their size is known, and few names needn't move all lines.
-    names = _stored(components(links).withColumnRenamed("node", "doc_id"))
-    owned = found.select("owner", "start", "end", "doc_id").join(names, "doc_id", "left")
-    owned = owned.select("owner", "start", "end", F.coalesce("component", "doc_id").alias("class"))
-    owned = _stored(owned)
-    classes = (
-        owned.select("class", "owner")
-        .distinct()
-        .groupBy("class")
-        .agg(F.min("owner").alias("first_id"), F.max("owner").alias("last_id"), F.count("*").alias("n_docs"))
-        .filter("first_id < last_id")
-        .checkpoint()
-    )
-    spans = owned.join(classes, "class").withColumn("removed", F.col("owner") != F.col("first_id"))
-    spans = spans.select("owner", "start", "end", "first_id", "n_docs", "removed").union(long)
+    bands = runs_needed(threshold, recall)
+    marks = _marks(docs, bands).groupBy("mark").count().filter("count > 1").select("mark")
+    shared = slot_filter(marks, FILTER_BITS)
+    spans = _line_passages(docs, shared, bands, threshold).union(_long_passages(docs, shared, threshold))
     # What a document loses can't be what it keeps for others.
     lost = F.max(F.when(F.col("removed"), F.col("end"))).over(Window.partitionBy("owner").orderBy("start"))
     spans = spans.withColumn("lost", lost).filter("removed OR lost IS NULL OR lost < end")
