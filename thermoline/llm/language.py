@@ -61,13 +61,15 @@ def letters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Slots of the trigrams around each letter, first letter of each word, its place in the text, its script."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     low = np.minimum(codes, 0xFFFF)
-    # Letters beyond the first 65,536 code points are nearly all ideographs.
-    is_letter = _LETTER[low] | (codes >= 0x20000)
+    is_letter, lower = _LETTER[low], np.where(codes > 0xFFFF, codes, _LOWER[low])
+    # The tables hold the first 65,536 code points; few texts have others.
+    others = np.flatnonzero(codes > 0xFFFF)
+    is_letter[others] = [chr(c).isalpha() for c in codes[others].tolist()]
     places = np.flatnonzero(is_letter)
     if not len(places):
         return places, places, places, places
     padded = np.zeros(len(codes) + 2, np.uint32)
-    padded[1:-1] = np.where(is_letter, _LOWER[low], 0)
+    padded[1:-1] = np.where(is_letter, lower, 0)
     slots = (padded[:-2] * np.uint32(0x9E3779B1) + padded[1:-1] * np.uint32(0x85EBCA6B) + padded[2:] * np.uint32(0xC2B2AE35))[places]
     slots = (slots ^ (slots >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(17)
     first = np.flatnonzero(np.diff(places, prepend=-2) > 1)

@@ -11,6 +11,7 @@ frame, which Zstandard readers pass over.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import io
 import re
@@ -55,14 +56,17 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     )
 
 
-def record(page_id: int, url: str | None, payload: bytes | None, size: int, sha1_hex: str, refers_to: int | None) -> bytes:
-    """One WARC record.  A revisit holds the response's HTTP header alone."""
+def record(
+    page_id: int, url: str | None, payload: bytes | None, size: int, sha1_hex: str, refers_to: int | None, written: str
+) -> bytes:
+    """One WARC record, ``written`` at that time.  A revisit holds the response's HTTP header alone."""
     digest = base64.b32encode(bytes.fromhex(sha1_hex)).decode()
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     named = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Date: {written}",
         # A line break in an address would end the header early.
         "WARC-Target-URI: " + re.sub(r"[\r\n]+", " ", url or ""),
         "WARC-Payload-Digest: sha1:" + digest,
@@ -113,8 +117,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_byte
     The payload is the HTML in UTF-8, null as empty; a null address is written
     as empty.  Of equal payloads the smallest ``page_id`` is a response and the
     others are revisits.  Rows without ``page_id`` are left out; an empty table
-    gives a folder without records.
+    gives a folder without records.  All records bear the time of this call.
     """
+    written = f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
     pages = pages.select("page_id", "url", "html")
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     roles = with_revisits(pages, min_bytes)
@@ -137,7 +142,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_byte
                 for i in range(b.num_rows):
                     r = {name: b.column(k)[i].as_py() for k, name in enumerate(b.schema.names)}
                     body = (r["html"] or "").encode()
-                    yield record(r["page_id"], r["url"], body, r["size"], r["digest"], r["refers_to"])
+                    yield record(r["page_id"], r["url"], body, r["size"], r["digest"], r["refers_to"], written)
 
         for f in compressed(records()):
             yield pa.RecordBatch.from_arrays([pa.array([f], pa.binary())], ["frame"])
