@@ -1,8 +1,10 @@
 """Quality rules whose limits follow from the corpus itself.
 
 Every text is measured with SQL functions.  Per language and source, quantile
-sketches of the measures give limits beyond which a text stands out from its
-own kind; a text that fails a base rule or exceeds a limit isn't kept.
+sketches of the measures say what is usual; a text that fails a base rule or
+lies far above what is usual for its own kind isn't kept.  What is usual comes
+from the lower half of the different texts, which neither copies nor a large
+share of bad texts can move.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
-#: Measures with a limit, as shares of a text.
-SHARES = ("symbol_share", "dup_line_share", "repeat_share", "mark_share")
-#: A text stands out when it lies further above the third quartile than this
-#: many times the distance from the median to it, and this much at least.
+#: Measures with a limit, as shares of a text, and what they are shares of.
+SHARES = {"symbol_share": "n_words", "dup_line_share": "n_lines", "mark_share": "n_words"}
+#: A text stands out when it lies further above the median than this many times
+#: the usual deviation: the distance down to the lowest tenth, or what chance
+#: alone makes of a text of its length, whichever is greater.
 SPREADS = 6.0
-MARGIN = 0.4
+#: A source with fewer different texts takes the limits of its language.
+LEAST_TEXTS = 20
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -70,6 +74,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         "source",
+        F.xxhash64("text").alias("content"),
         F.size("words").cast("long").alias("n_words"),
         F.length(joined).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
@@ -81,13 +86,24 @@ def measured(docs: DataFrame) -> DataFrame:
     return counted.select("*", n_lines.alias("n_lines"), (n_lines - F.col("lines.distinct")).alias("n_dup_lines")).drop("lines")
 
 
-def quality_rules(docs: DataFrame, spreads: float = SPREADS, margin: float = MARGIN) -> DataFrame:
+def _usual(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Median and lowest tenth of each measure, by ``keys``, which get names with ``of_``."""
+    sketches = texts.groupBy(*[F.col(k).alias(f"of_{k}") for k in keys])
+    sketches = sketches.agg(F.count("*").alias("n_texts"), *[F.kll_sketch_agg_double(s).alias(s) for s in SHARES])
+    found = [
+        F.struct(*[F.kll_sketch_get_quantile_double(s, F.lit(q)).alias(name) for name, q in (("middle", 0.5), ("low", 0.1))])
+        for s in SHARES
+    ]
+    return sketches.select(*[f"of_{k}" for k in keys], "n_texts", F.struct(*[f.alias(s) for f, s in zip(found, SHARES, strict=True)]).alias("usual"))
+
+
+def quality_rules(docs: DataFrame, spreads: float = SPREADS, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Per document its measures, ``base_failed`` and ``kept``.
 
     The base rules are at least 50 words, and at most half of them in repeated
-    three-word windows.  The limits of a language and source come from all of
-    its documents that pass these rules; null counts as a language or source of
-    its own.  Other columns of ``docs`` are ignored.
+    three-word windows.  What is usual in a language and source comes from all
+    of its documents that pass these rules, equal texts taken once; null counts
+    as a language or source of its own.  Other columns of ``docs`` are ignored.
     """
     rows = measured(docs).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -97,20 +113,22 @@ def quality_rules(docs: DataFrame, spreads: float = SPREADS, margin: float = MAR
         "*",
         (F.col("n_symbols") / n).alias("symbol_share"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_share"),
-        (F.col("n_repeat_words") / n).alias("repeat_share"),
         (F.col("n_marks") / n).alias("mark_share"),
     ).checkpoint()
-    passing = rows.filter(~F.col("base_failed"))
-    sketches = passing.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(s).alias(s) for s in SHARES])
-
-    def limit(share: str) -> Column:
-        middle, upper = (F.kll_sketch_get_quantile_double(share, F.lit(q)) for q in (0.5, 0.75))
-        return (upper + F.greatest(F.lit(spreads) * (upper - middle), F.lit(margin))).alias(f"most_{share}")
-
-    limits = sketches.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(limit, SHARES)).checkpoint()
-    own = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    stands_out = reduce(lambda a, b: a | b, [F.col(s) > F.col(f"most_{s}") for s in SHARES])
-    return rows.join(limits, own, "left").select(
+    texts = rows.filter(~F.col("base_failed")).groupBy("lang", "source", "content").agg(*[F.first(s).alias(s) for s in SHARES])
+    texts = texts.checkpoint()
+    of_source = _usual(texts, ["lang", "source"]).filter(F.col("n_texts") >= least_texts).withColumnRenamed("usual", "own")
+    of_lang = _usual(texts, ["lang"]).drop("n_texts").withColumnRenamed("of_lang", "in_lang")
+    rows = rows.join(of_source, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
+    rows = rows.join(of_lang, F.col("lang").eqNullSafe(F.col("in_lang")), "left").withColumn("usual", F.coalesce("own", "usual"))
+
+    def stands_out(share: str, of: str) -> Column:
+        middle, size = F.col(f"usual.{share}.middle"), F.greatest(of, F.lit(1))
+        chance = F.sqrt((middle + 1 / size) / size)
+        return F.col(share) > middle + F.lit(spreads) * F.greatest(middle - F.col(f"usual.{share}.low"), chance)
+
+    out = reduce(lambda a, b: a | b, [stands_out(share, of) for share, of in SHARES.items()])
+    return rows.select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -118,5 +136,5 @@ def quality_rules(docs: DataFrame, spreads: float = SPREADS, margin: float = MAR
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(stands_out, F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & ~F.coalesce(out, F.lit(False))).alias("kept"),
     )
