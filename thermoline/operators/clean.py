@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.functions import documents as docs
@@ -126,3 +126,30 @@ def build_silver(
     """Bronze documents to silver rows (location, obs_date, temp_max, temp_min, ingested_at, *origin)."""
     readings = complete_readings(flatten_daily(documents, keep=origin))
     return stamp(dedup_readings(readings, keep, origin), run_ts, origin)
+
+
+def refresh_audit(landings: DataFrame, documents: DataFrame) -> DataFrame:
+    """What became of the readings of each document: ``source_name, landings, readings`` and their fates.
+
+    ``incomplete`` ones lack a measure and ``kept`` ones are in the daily table;
+    the others lost their place and day, ``repeated`` ones to another position of
+    the same document and ``outranked`` ones to another document.
+    """
+    readings = flatten_daily(documents)
+    complete = F.col("temp_max").isNotNull() & F.col("temp_min").isNotNull()
+    own = F.struct("source_name", "pos")
+    best = F.min(F.when(complete, own)).over(Window.partitionBy("location", "day")).alias("best")
+    fates = readings.select("source_name", complete.alias("complete"), own.alias("own"), best)
+    same = F.col("best.source_name") == F.col("source_name")
+    kept = F.col("best") == F.col("own")
+    counts = {
+        "readings": F.lit(True),
+        "incomplete": ~F.col("complete"),
+        "kept": F.col("complete") & kept,
+        "repeated": F.col("complete") & same & ~kept,
+        "outranked": F.col("complete") & ~same,
+    }
+    fates = fates.groupBy("source_name").agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
+    # Retried writes of a landing are one landing.
+    landed = landings.select("source_name", "payload_id").distinct().groupBy("source_name").agg(F.count("*").alias("landings"))
+    return landed.join(fates, "source_name", "left").fillna(0, list(counts))

@@ -52,3 +52,33 @@ def forecast_error(readings: DataFrame, digits: int = 2) -> DataFrame:
         .groupBy("location", "lead")
         .agg(F.count(F.lit(1)).alias("n"), round_decimal(F.sum(err) / F.count(err), digits).alias("mae"))
     )
+
+
+def heat_warnings(readings: DataFrame, threshold: float = 35.0) -> DataFrame:
+    """Days of a place for which forecasts warned of heat, or should have.
+
+    A document warns of a day if its forecast for it reaches ``threshold``.
+    Forecasts and what was observed later are those of :func:`forecast_error`.
+    A day without any forecast is left out, however hot it was.
+    """
+    day = F.to_date("day").alias("day")
+    dated = readings.where("day IS NOT NULL").select("location", day, "snapshot_date", "source_name", "pos", "temp_max")
+    ahead = F.col("day") >= F.col("snapshot_date")
+    # A document can list a day twice; it still is one document.
+    by_document = dated.groupBy("location", "day", "source_name").agg(
+        F.max(ahead).alias("forecast"),
+        F.min(F.when(ahead & (F.col("temp_max") >= threshold), F.col("snapshot_date"))).alias("warned"),
+        F.max(F.when(~ahead, F.struct("source_name", -F.col("pos"), "temp_max"))).alias("seen"),
+    )
+    days = by_document.groupBy("location", "day").agg(
+        F.min("warned").alias("first_warned"),
+        F.count("warned").alias("warnings"),
+        F.max("seen")["temp_max"].alias("observed_max"),
+        F.max("forecast").alias("forecast"),
+    )
+    hot, warned = F.col("observed_max") >= threshold, F.col("warnings") > 0
+    outcome = F.when(~warned, "missed").when(F.col("observed_max").isNull(), "open").when(hot, "hit").otherwise("false_alarm")
+    lead = F.datediff("day", "first_warned").alias("lead_days")
+    return days.where(F.col("forecast") & (warned | hot)).select(
+        "location", "day", "first_warned", lead, "warnings", "observed_max", outcome.alias("outcome")
+    )

@@ -95,6 +95,16 @@ def forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.forecast_error(checkpointed(_dated_readings(spark, tables_dir)))
 
 
+def heat_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of heat by place and day, checked against what was observed later."""
+    return revisions.heat_warnings(_dated_readings(spark, tables_dir))
+
+
+def temperature_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean maxima estimated at whole degrees around the catalogue's places."""
+    return spatial.temperature_map(_locations(spark, tables_dir), dated_silver(spark, tables_dir))
+
+
 def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge stored history into the rebuilt rows and write the merged table,
     replacing the old one; return the stored merge."""

@@ -679,3 +679,48 @@ SELECT location, status, CASE WHEN passing THEN 4 ELSE 1 END AS attempts,
        CASE WHEN status >= 400 THEN 'failed' WHEN d IS NULL THEN 'unusable' ELSE 'landed' END AS outcome,
        CASE WHEN status < 400 AND d IS NOT NULL THEN CAST(json_array_length(d, '$.time') AS INTEGER) END AS n_days
 FROM answers"""
+
+REFRESH_AUDIT = _with(
+    """SELECT l.source_name, l.landings, count(f.pos) AS readings,
+       count(f.pos) FILTER (WHERE f.temp_max IS NULL OR f.temp_min IS NULL) AS incomplete,
+       count(f.pos) FILTER (WHERE c.pos IS NOT NULL AND w.source_name = f.source_name AND w.pos = f.pos) AS kept,
+       count(f.pos) FILTER (WHERE c.pos IS NOT NULL AND w.source_name = f.source_name AND w.pos <> f.pos) AS repeated,
+       count(f.pos) FILTER (WHERE c.pos IS NOT NULL AND w.source_name <> f.source_name) AS outranked
+FROM (SELECT source_name, count(DISTINCT payload_id) AS landings FROM payloads GROUP BY 1) l
+LEFT JOIN flat f ON f.source_name = l.source_name
+LEFT JOIN complete c ON c.source_name = f.source_name AND c.pos = f.pos
+LEFT JOIN dedup w ON w.location IS NOT DISTINCT FROM f.location AND w.day IS NOT DISTINCT FROM f.day
+GROUP BY 1, 2"""
+)
+
+HEAT_WARNINGS = _with(
+    """SELECT location, d AS day, first_warned, CAST(d - first_warned AS INTEGER) AS lead_days, warnings, truth AS observed_max,
+       CASE WHEN warnings = 0 THEN 'missed' WHEN truth IS NULL THEN 'open' WHEN truth >= 35 THEN 'hit' ELSE 'false_alarm' END AS outcome
+FROM (
+    SELECT location, CAST(day AS DATE) AS d,
+           min(snapshot_date) FILTER (WHERE snapshot_date <= CAST(day AS DATE) AND temp_max >= 35) AS first_warned,
+           count(DISTINCT source_name) FILTER (WHERE snapshot_date <= CAST(day AS DATE) AND temp_max >= 35) AS warnings,
+           count(*) FILTER (WHERE snapshot_date <= CAST(day AS DATE)) AS forecasts,
+           first(temp_max ORDER BY source_name DESC, pos) FILTER (WHERE snapshot_date > CAST(day AS DATE)) AS truth
+    FROM complete WHERE day IS NOT NULL GROUP BY 1, 2
+) WHERE forecasts > 0 AND (warnings > 0 OR truth >= 35)"""
+)
+
+TEMPERATURE_MAP = _silver_with(
+    """SELECT month, latitude, longitude, count(*) AS places,
+       coalesce(avg(v) FILTER (WHERE km = 0), sum(v / (km * km)) FILTER (WHERE km > 0) / sum(1 / (km * km)) FILTER (WHERE km > 0)) AS avg_max
+FROM vals JOIN near USING (location) GROUP BY 1, 2, 3""",
+    """vals AS (
+    SELECT location, CAST(date_trunc('month', obs_date) AS DATE) AS month, avg(temp_max) AS v FROM dsilver
+    WHERE temp_max > -10 AND temp_max < 50 AND temp_min > -10 GROUP BY 1, 2
+),
+near AS (
+    SELECT * FROM (
+        SELECT location, CAST(y AS INTEGER) AS latitude, CAST(x AS INTEGER) AS longitude,
+               2 * 6371.0 * asin(sqrt(least(1.0, power(sin(radians(y - p.latitude) / 2), 2)
+                   + cos(radians(p.latitude)) * cos(radians(y)) * power(sin(radians(x - p.longitude) / 2), 2)))) AS km
+        FROM locations p, range(-90, 91) r(y), range(-180, 180) q(x)
+        WHERE p.latitude BETWEEN -90 AND 90 AND p.longitude BETWEEN -180 AND 180
+    ) WHERE km <= 300
+)""",
+)

@@ -176,6 +176,12 @@ def silver_write_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.results(spark)
 
 
+def refresh_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its readings a rebuild keeps, and why not the others."""
+    payloads = _payloads(spark, tables_dir)
+    return clean.refresh_audit(payloads, bronze.latest_landings(payloads))
+
+
 def silver_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_rows(spark, tables_dir, keep="latest")
 
