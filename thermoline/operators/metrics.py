@@ -88,3 +88,10 @@ def moving_average(silver: DataFrame, rows: int = 7) -> DataFrame:
         .select("location", "obs_date", "temp_max", exact_mean_over("temp_max", w).alias("moving_avg_7"))
         .orderBy("location", day)
     )
+
+
+def newest_rows(silver: DataFrame, rows: int = 7) -> DataFrame:
+    """Each place's last ``rows`` dated rows, all that the average on its newest day needs."""
+    newest_first = Window.partitionBy("location").orderBy(F.col("obs_date").desc())
+    ranked = silver.where("obs_date IS NOT NULL").withColumn("rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("rank") <= rows).drop("rank")

@@ -226,7 +226,8 @@ def location_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latest_trend(metrics.moving_average(silver_rows(spark, tables_dir, stored=True)))
+    # Stored, since the newest day of all places is looked up in it first.
+    return reports.latest_trend(metrics.moving_average(checkpointed(metrics.newest_rows(silver_rows(spark, tables_dir)))))
 
 
 def most_volatile(spark: SparkSession, tables_dir: str) -> DataFrame:
