@@ -81,9 +81,13 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """The documents' draws for a mix in which large sources, languages and topics weigh less than they do."""
+    """The documents' draws for a mix in which large sources, languages and topics weigh less than they do.
+
+    Four fifths of all tokens are kept, so that no share can grow by more than a
+    quarter; targets stay a little below that, where all of them can be met at once.
+    """
     rows = mixing.with_topics(docs, mixing.learn_topics(docs)).checkpoint()
-    return mixing.mixed_sample(rows, mixing.tempered(rows, ("source", "lang", "topic")))
+    return mixing.mixed_sample(rows, mixing.tempered(rows, ("source", "lang", "topic"), most=1.2), keep=0.8)
 
 
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
