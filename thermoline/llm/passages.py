@@ -125,126 +125,178 @@ def _marks(docs: DataFrame, bands: int) -> DataFrame:
     return _read(docs, marks, pa.schema([("mark", pa.int64())]), "mark long")
 
 
-def _shared_lines(docs: DataFrame, shared: np.ndarray, bands: int) -> DataFrame:
-    """``owner, start, end, content, line`` of the short lines that the filter lets pass, in characters."""
+def _shared(docs: DataFrame, shared: np.ndarray, bands: int) -> DataFrame:
+    """``owner, nth, piece, start, end, c0, c1, new, line`` of the pieces and short lines that the filter lets pass.
 
-    def lines(owner, data, hashes, first, after, s):
-        start, last, members = short_lines(data, first, s)
-        hit = passes(shared, sampled(members, bands)).any(axis=1) if len(start) else np.zeros(0, bool)
-        start, last, members = start[hit], last[hit], members[hit]
-        text = np.array([data[a:b].decode("utf-8", "replace") for a, b in zip(first[start], after[last], strict=True)], object)
-        # Equal lines get equal numbers, which stand for them from here on.
-        content = mixed(members * np.uint64(3)).sum(axis=1, dtype=np.uint64).view(np.int64)
-        chars = _characters(data) if len(start) else np.zeros(1, np.int64)
-        return np.full(len(start), owner), chars[first[start]], chars[after[last]], content, text
-
-    names = [(c, pa.int64()) for c in ("owner", "start", "end", "content")]
-    return _read(docs, lines, pa.schema([*names, ("line", pa.string())]), "owner long, start long, end long, content long, line string")
-
-
-def _shared_pieces(docs: DataFrame, shared: np.ndarray) -> DataFrame:
-    """``owner, nth, piece, start, end, new`` of the pieces that the filter lets pass.
-
-    These are their place, first and last word; ``new`` is 1 at a document's first piece of equal ones.
+    ``nth`` counts a document's pieces and is -1 for lines.  ``start`` and ``end``
+    are the first and last word, ``c0`` and ``c1`` the characters around them, and
+    ``new`` is 1 at a document's first piece of equal ones.
     """
 
     def found(owner, data, hashes, first, after, s):
         at = cuts(s)
         piece = pieces(s, at)
-        ends = np.append(at[1:], len(s)) + SHINGLE - 2
         hit = np.flatnonzero(passes(shared, piece)) if len(at) else at
         new = np.zeros(len(at), np.int64)
         new[np.unique(piece, return_index=True)[1]] = 1
-        return np.full(len(hit), owner), hit, piece[hit], at[hit], ends[hit], new[hit]
+        ends = np.append(at[1:], len(s)) + SHINGLE - 2
+        start, last, members = short_lines(data, first, s)
+        near = np.flatnonzero(passes(shared, sampled(members, bands)).any(axis=1)) if len(start) else start
+        start, last, members = start[near], last[near], members[near]
+        text = [data[a:b].decode("utf-8", "replace") for a, b in zip(first[start], after[last], strict=True)]
+        # Equal lines get equal numbers, which stand for them from here on.
+        content = mixed(members * np.uint64(3)).sum(axis=1, dtype=np.uint64).view(np.int64)
+        n, x, y = len(hit) + len(start), np.append(at[hit], start), np.append(ends[hit] if len(at) else at, last)
+        chars = _characters(data) if n else np.zeros(1, np.int64)
+        line = np.array([None] * len(hit) + text, object)
+        nth, piece = np.append(hit, np.full(len(start), -1)), np.append(piece[hit], content)
+        return np.full(n, owner), nth, piece, x, y, chars[first[x]], chars[after[y]], np.append(new[hit], np.zeros(len(start), np.int64)), line
 
-    names = ["owner", "nth", "piece", "start", "end", "new"]
-    return _read(docs, found, pa.schema([(c, pa.int64()) for c in names]), ", ".join(f"{c} long" for c in names))
+    names = [(c, pa.int64()) for c in ("owner", "nth", "piece", "start", "end", "c0", "c1", "new")]
+    types = ", ".join(f"{c} long" for c, _ in names)
+    return _read(docs, found, pa.schema([*names, ("line", pa.string())]), f"{types}, line string")
 
 
-def _edge(piece, right):
+def _edge(piece: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A number for one side of a piece."""
-    return mixed(piece.view(np.uint64) * np.uint64(2) + np.uint64(right)).view(np.int64)
+    return mixed(piece.view(np.uint64) * np.uint64(2) + np.asarray(right, np.uint64)).view(np.int64)
 
 
-def _edges(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+def _spot(owner: np.ndarray, nth: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+    """A number for one side of a document's piece."""
+    return _edge((mixed(owner.astype(np.int64).view(np.uint64)) + nth.astype(np.uint64)).view(np.int64), right)
+
+
+class _Recent:
+    """Tells which keys of a document may add something to the smallest and another id known for each key.
+
+    Passages that very many documents share have the same keys in all of them.  A
+    table of fixed size remembers keys; one that was forgotten counts as new.
+    """
+
+    def __init__(self, slots: int = 1 << 20):
+        self.keys, self.low, self.one = np.zeros(slots, np.int64), np.zeros(slots, np.int64), np.zeros(slots, bool)
+
+    def new(self, owner: int, keys: np.ndarray) -> np.ndarray:
+        keys = np.unique(keys)
+        at = keys & (len(self.keys) - 1)
+        known, low = self.keys[at] == keys, self.low[at]
+        second = known & self.one[at] & (low != owner)
+        fresh = ~known | (owner < low) | second
+        self.keys[at], self.low[at] = keys, np.where(known, np.minimum(low, owner), owner)
+        self.one[at] = ~known | (self.one[at] & ~second)
+        return keys[fresh]
+
+
+def _edges(docs: DataFrame, wanted: np.ndarray, ends: np.ndarray) -> DataFrame:
     """``owner, nth, right, keys, chars``: what stands beside the pieces at which passages end.
 
     A passage goes on for ``WINDOW`` words at most, or it would hold another
     piece.  ``keys`` has a number for the piece with one, two and more of these
     words, ``chars`` the character at which it starts or ends with none, one and more.
+    Only the documents' own ends have such a row; what others have beside equal
+    pieces is in rows without ``chars``, each key about once in a task.
     """
+    types = "owner long, nth long, right int, keys array<long>, chars array<int>"
+    names = ["owner", "nth", "right", "keys", "chars"]
 
-    def found(owner, data, hashes, first, after, s):
-        at = cuts(s)
-        piece, stops = pieces(s, at), np.append(at[1:], len(s)) + SHINGLE - 2
-        out, chars = [], None
-        for right in (False, True) if len(at) else ():
-            edge = _edge(piece, right)
-            hit = np.flatnonzero(passes(wanted, edge))
-            if not len(hit):
-                continue
-            chars = _characters(data) if chars is None else chars
-            step = np.arange(WINDOW + 1) * (1 if right else -1)
-            place = (stops if right else at)[hit][:, None] + step
-            there = (place >= 0) & (place < len(hashes))
-            place = np.clip(place, 0, len(hashes) - 1)
-            keys = np.where(there, hashes[place], mixed(np.array([owner]).view(np.uint64)))
-            keys[:, 0] = edge[hit].view(np.uint64)
-            # Beyond the text's end no two documents agree: the keys there hold the document's own id.
-            keys = mixed(np.cumsum(keys * _POWERS, axis=1, dtype=np.uint64))[:, 1:].view(np.int64)
-            beside = chars[(after if right else first)[place]]
-            out.append((np.full(len(hit), owner), hit, np.full(len(hit), int(right)), keys, beside))
-        if not out:
-            return (np.zeros(0, np.int64),)
-        return tuple(np.concatenate(c) for c in zip(*out, strict=True))
-
-    names = [("owner", pa.int64()), ("nth", pa.int64()), ("right", pa.int32()), ("keys", pa.list_(pa.int64())), ("chars", pa.list_(pa.int32()))]
-    return _read(docs, found, pa.schema(names), "owner long, nth long, right int, keys array<long>, chars array<int>")
-
-
-def _long_passages(docs: DataFrame, shared: np.ndarray, threshold: float) -> DataFrame:
+    def row_batch(rows: list[tuple]) -> pa.RecordBatch:
+        owner, nth, right, keys, chars = zip(*rows, strict=True)
+        sizes = [np.cumsum([0, *map(len, x)]).astype(np.int32) for x in (keys, chars)]
+        lists = [pa.ListArray.from_arrays(pa.array(n), pa.array(np.concatenate(x), t)) for n, x, t in zip(sizes, (keys, chars), (pa.int64(), pa.int32()), strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(owner), pa.array(nth), pa.array(right, pa.int32()), *lists], names)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = _Recent()
+        for b in batches:
+            found, held = [], 0
+            for owner, value in zip(b.column(0).to_pylist(), b.column(1), strict=True):
+                text = value.as_py() or ""
+                hashes, first, after = words(text)
+                s = shingles(hashes, SHINGLE)
+                at = cuts(s)
+                piece, stops, chars = pieces(s, at), np.append(at[1:], len(s)) + SHINGLE - 2, None
+                for right in (0, 1) if len(at) else ():
+                    edge = _edge(piece, right)
+                    hit = np.flatnonzero(passes(wanted, edge))
+                    if not len(hit):
+                        continue
+                    place = (stops if right else at)[hit][:, None] + np.arange(WINDOW + 1) * (1 if right else -1)
+                    there = (place >= 0) & (place < len(hashes))
+                    place = np.clip(place, 0, len(hashes) - 1)
+                    # Beyond the text's end no two documents agree: the keys there hold the document's own id.
+                    keys = np.where(there, hashes[place], mixed(np.array([owner]).view(np.uint64)))
+                    keys[:, 0] = edge[hit].view(np.uint64)
+                    keys = mixed(np.cumsum(keys * _POWERS, axis=1, dtype=np.uint64))[:, 1:].view(np.int64)
+                    found.append((owner, -1, right, recent.new(owner, keys[there[:, 1:]]), _NONE))
+                    own = np.flatnonzero(passes(ends, _spot(np.full(len(hit), owner), hit, right)))
+                    if len(own):
+                        chars = _characters(text.encode("utf-8", "surrogatepass")) if chars is None else chars
+                        beside = chars[(after if right else first)[place[own]]]
+                        found += zip([owner] * len(own), hit[own].tolist(), [right] * len(own), keys[own], beside, strict=True)
+                    held += len(own) * 20 + len(found[-1][3])
+                if held > BLOCK:
+                    yield row_batch(found)
+                    found, held = [], 0
+            if found:
+                yield row_batch(found)
+
+    return docs.select("doc_id", "text").mapInArrow(rows, types)
+
+
+_NONE = np.zeros(0, np.int64)
+
+
+def _numbers(ends: DataFrame, number, columns: list[str]) -> DataFrame:
+    """``number`` of the columns, as a table of one column."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(number(*[np.array(c) for c in b.columns]))], ["number"])
+
+    return ends.select(*columns).distinct().mapInArrow(rows, "number long")
+
+
+def _long_passages(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
     """``owner, start, end, first_id, n_docs, removed`` of the passages that hold whole pieces."""
-    found = _stored(_shared_pieces(docs, shared))
     holders = found.groupBy("piece").agg(F.min("owner").alias("first_id"), F.sum("new").alias("n_docs"))
     holders = _stored(holders.filter("n_docs > 1"))
     # Plain shuffles on both sides, which Spark can split where a piece is very common.
     met = found.join(holders, "piece").withColumn("removed", F.col("owner") != F.col("first_id"))
+    # What stays ends where the next piece is in no other document, or is removed.
+    in_text = Window.partitionBy("owner").orderBy("nth")
+    for name, near, step in (("open0", F.lag("nth"), -1), ("open1", F.lead("nth"), 1)):
+        met = met.withColumn(name, F.coalesce(near.over(in_text) != F.col("nth") + step, F.lit(True)))
     in_row = Window.partitionBy("owner", "removed").orderBy("nth")
     met = met.withColumn("row", F.col("nth") - F.row_number().over(in_row))
     runs = met.groupBy("owner", "removed", "row").agg(
         F.min("first_id").alias("first_id"),
         F.max("n_docs").alias("n_docs"),
-        F.min(F.struct("nth", "start", "piece")).alias("left"),
-        F.max(F.struct("nth", "end", "piece")).alias("right"),
+        F.min(F.struct("nth", "start", "c0", "piece", F.col("open0").alias("open"))).alias("left"),
+        F.max(F.struct("nth", "end", "c1", "piece", F.col("open1").alias("open"))).alias("right"),
     )
     runs = _stored(runs)
 
-    sides = F.inline(F.array(F.struct(F.col("left.piece").alias("piece"), F.lit(0).alias("right")), F.struct(F.col("right.piece").alias("piece"), F.lit(1).alias("right"))))
-    ends = runs.select(sides).distinct()
-    numbered = ends.mapInArrow(_numbered, "edge long")
-    around = _stored(_edges(docs, slot_filter(numbered, FILTER_BITS)))
-    keys = around.select("owner", F.explode("keys").alias("key")).groupBy("key")
+    sides = [runs.select("owner", "removed", "row", F.lit(k).alias("right"), f"{side}.nth", f"{side}.piece", f"{side}.open") for k, side in enumerate(("left", "right"))]
+    ends = sides[0].union(sides[1]).filter("open OR removed").drop("open")
+    wanted = slot_filter(_numbers(ends, _edge, ["piece", "right"]), FILTER_BITS)
+    around = _stored(_edges(docs, wanted, slot_filter(_numbers(ends, _spot, ["owner", "nth", "right"]), FILTER_BITS)))
+    keys = around.filter("nth < 0").select("owner", F.explode("keys").alias("key")).groupBy("key")
     keys = _stored(keys.agg(F.min("owner").alias("low"), F.max("owner").alias("high")).filter("low < high"))
-
-    own = []
-    for right, name in enumerate(("left", "right")):
-        own.append(runs.select("owner", "removed", "row", F.lit(right).alias("right"), F.col(name)["nth"].alias("nth")))
-    at = own[0].union(own[1]).join(around, ["owner", "nth", "right"])
-    steps = at.select("owner", "removed", "row", "right", F.posexplode("keys").alias("step", "key")).join(keys, "key")
+    at = ends.join(around, ["owner", "nth", "right"])
+    steps = at.select("owner", "removed", "row", "right", "chars", F.posexplode("keys").alias("step", "key")).join(keys, "key")
     # What is removed must go on in an earlier document, what stays in a later one.
     steps = steps.filter((F.col("removed") & (F.col("low") < F.col("owner"))) | (~F.col("removed") & (F.col("high") > F.col("owner"))))
-    most = steps.groupBy("owner", "removed", "row", "right").agg((F.max("step") + 1).alias("more"))
-    side = at.join(most, ["owner", "removed", "row", "right"], "left").withColumn("more", F.coalesce("more", F.lit(0)))
-    side = side.groupBy("owner", "removed", "row").agg(
-        *[
-            F.max(F.when(F.col("right") == right, value)).alias(f"{name}{right}")
-            for right in (0, 1)
-            for name, value in (("c", F.get("chars", F.col("more"))), ("more", F.col("more")))
-        ]
+    more, char = F.col("step") + 1, F.get("chars", F.col("step") + 1)
+    most = steps.groupBy("owner", "removed", "row").agg(
+        *[f(F.when(F.col("right") == right, value)).alias(f"{name}{right}")
+          for right, f in ((0, F.min), (1, F.max)) for name, value in (("char", char), ("more", more if right else -more))]
     )
-    spans = runs.join(side, ["owner", "removed", "row"]).select(
-        "owner", "removed", "first_id", "n_docs", "c0", "c1",
-        (F.col("left.start") - F.col("more0")).alias("w0"), (F.col("right.end") + F.col("more1") + 1).alias("w1"),
+    spans = runs.join(most, ["owner", "removed", "row"], "left").select(
+        "owner", "removed", "first_id", "n_docs",
+        F.coalesce("char0", "left.c0").alias("c0"), F.coalesce("char1", "right.c1").alias("c1"),
+        (F.col("left.start") + F.coalesce("more0", F.lit(0))).alias("w0"),
+        (F.col("right.end") + F.coalesce("more1", F.lit(0)) + 1).alias("w1"),
     )
     # Passages with few changed words between them are one: the shingles that both
     # texts have are most of those in the whole, if the other text is as long.
@@ -262,15 +314,9 @@ def _long_passages(docs: DataFrame, shared: np.ndarray, threshold: float) -> Dat
     return spans.filter(F.col("words") >= LEAST).select("owner", "start", "end", "first_id", "n_docs", "removed")
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        piece, right = b.column(0).to_numpy(), b.column(1).to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(_edge(np.ascontiguousarray(piece), right.astype(np.uint64)))], ["edge"])
-
-
-def _line_passages(docs: DataFrame, shared: np.ndarray, bands: int, threshold: float) -> DataFrame:
+def _line_passages(found: DataFrame, threshold: float) -> DataFrame:
     """``owner, start, end, first_id, n_docs, removed`` of short lines like one in another document."""
-    found = _stored(_shared_lines(docs, shared, bands))
+    found = found.select("owner", F.col("c0").alias("start"), F.col("c1").alias("end"), F.col("piece").alias("content"), "line")
     contents = found.groupBy(F.col("content").alias("doc_id")).agg(F.first("line").alias("text"))
     names = similar_texts(_stored(contents), threshold, count_links=False)
     owned = found.join(names.select(F.col("doc_id").alias("content"), F.col("class_id").alias("class")), "content")
@@ -308,7 +354,9 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     bands = runs_needed(threshold, recall)
     marks = _marks(docs, bands).groupBy("mark").count().filter("count > 1").select("mark")
     shared = slot_filter(marks, FILTER_BITS)
-    spans = _line_passages(docs, shared, bands, threshold).union(_long_passages(docs, shared, threshold))
+    found = _stored(_shared(docs, shared, bands))
+    lines, long = found.filter("nth < 0"), found.filter("nth >= 0").drop("line")
+    spans = _line_passages(lines, threshold).union(_long_passages(docs, long, threshold))
     # What a document loses can't be what it keeps for others.
     lost = F.max(F.when(F.col("removed"), F.col("end"))).over(Window.partitionBy("owner").orderBy("start"))
     spans = spans.withColumn("lost", lost).filter("removed OR lost IS NULL OR lost < end")
