@@ -35,7 +35,7 @@ GROUP_SHINGLES = 1 << 21
 #: Of two texts at a similarity of 0.8, all but 4 % stay together in one of these splits.
 STEP = 4
 BRANCHES = 6
-#: Steps after which buckets are compared pair by pair whatever their size.
+#: Steps after which large buckets are compared part by part instead of being split again.
 DEPTH = 16
 #: Bits of the filter that marks the texts to read again.
 FILTER_BITS = 1 << 23
@@ -195,6 +195,19 @@ def joined(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _parts(texts: Column, shingles: Column) -> Column:
+    """Parts into which texts are cut so that two of them fit into one task."""
+    return F.ceil(F.greatest(texts / (GROUP / 2), shingles / (GROUP_SHINGLES / 2))).cast("int").alias("parts")
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """``key, doc_id, part, low, high``: each row in every pair of ``parts`` that its own part belongs to."""
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    placed = rows.select("doc_id", key, part, other)
+    return placed.select(key, "doc_id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
 def _link_counts(classes: DataFrame, texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``first_id, n_links``: to how many texts each text of a class is similar.
 
@@ -202,13 +215,9 @@ def _link_counts(classes: DataFrame, texts: DataFrame, sets: DataFrame, threshol
     which returns counts, not pairs.
     """
     members = classes.join(texts.select(F.col("doc_id").alias("first_id"), "n"), "first_id")
-    parts = F.ceil(F.greatest(F.count("*") / (GROUP / 2), F.sum("n") / (GROUP_SHINGLES / 2))).cast("int")
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"), parts.alias("parts")).checkpoint()
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"), _parts(F.count("*"), F.sum("n"))).checkpoint()
     members = members.join(sizes, "component")
-    part = F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int").alias("part")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    placed = members.filter("size > 2").select(F.col("first_id").alias("doc_id"), "component", part, other)
-    placed = placed.select("doc_id", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    placed = _in_blocks(members.filter("size > 2").withColumnRenamed("first_id", "doc_id"), "component")
 
     def counted(table: pa.Table) -> pa.Table:
         ids, similar = _similar(table, threshold)
@@ -260,7 +269,12 @@ def similar_texts(
     depth = 0
     while large.take(1):
         depth += 1
-        fits = F.lit(True) if depth > DEPTH else (F.col("on_path") <= GROUP) & (F.col("shingles") <= GROUP_SHINGLES)
+        if depth > DEPTH:
+            placed = _in_blocks(large.withColumn("parts", _parts(F.col("on_path"), F.col("shingles"))), "path")
+            blocks = placed.join(sets, "doc_id").groupBy("path", "low", "high")
+            links = links.union(blocks.applyInArrow(lambda t: joined(t, threshold), "a long, b long").checkpoint())
+            break
+        fits = (F.col("on_path") <= GROUP) & (F.col("shingles") <= GROUP_SHINGLES)
         bucket = large.filter(fits).select("path", "doc_id").join(sets, "doc_id").groupBy("path")
         links = links.union(bucket.applyInArrow(lambda t: joined(t, threshold), "a long, b long").checkpoint())
         large = large.filter(~fits)

@@ -3,7 +3,7 @@
 The lengths of all pieces form a histogram, which is small whatever the number
 of documents.  Patterns of one to three lengths that fill a sequence exactly
 are fitted to it by non-negative least squares; how often each pattern is used
-is rounded down, and what remains is packed best fit first, longest pieces
+is rounded, and what remains is packed best fit first, longest pieces
 first.  Pieces are then dealt to the places of their length in parallel.
 """
 
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 #: Split pattern of the byte-level vocabulary.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-#: Parts in which equal lengths are numbered, so that a very common length is no single task's work.
-SALTS = 64
+#: Parts in which equal lengths are numbered, so that a very common length is no single task's work:
+#: one for so many pieces, within these bounds.
+PIECES_IN_PART = 1 << 20
+LEAST_PARTS, MOST_PARTS = 64, 512
 #: Steps of the least-squares fit.
 STEPS = 600
 
@@ -163,7 +165,13 @@ def packed(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 2
     empty result.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     found = pieces(docs, ranks_file, length, end_id)
-    found = found.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS))).checkpoint()
+    found = found.checkpoint()
+    # A full piece is a sequence of its own, told apart by a negative number.
+    full = found.filter(F.col("length") == length)
+    full = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    found = found.filter(F.col("length") < length)
+    salts = max(LEAST_PARTS, min(MOST_PARTS, found.count() // PIECES_IN_PART))
+    found = found.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
     # At most one row per length and salt.
     held = found.groupBy("length", "salt").count().orderBy("length", "salt").collect()
     counts, before = np.zeros(length + 1, np.int64), {}
@@ -188,7 +196,8 @@ def packed(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 2
             yield pa.RecordBatch.from_arrays(arrays, [*b.schema.names[:5], "sequence_id", "offset"])
 
     rows_type = "doc_id long, piece long, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "salt", F.col("number").cast("long")).mapInArrow(rows, rows_type)
+    rest = numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "salt", F.col("number").cast("long"))
+    return rest.mapInArrow(rows, rows_type).union(full)
 
 
 def ranks_path(folder: str | None = None) -> str:
