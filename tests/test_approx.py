@@ -5,7 +5,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from thermoline.operators import climate, fit, landings, spatial
 

@@ -5,7 +5,6 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from thermoline.operators import metrics
 from thermoline.functions.numeric import exact, exact_mean, exact_mean_over, round_decimal, round_half_up

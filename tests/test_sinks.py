@@ -1,9 +1,7 @@
 """Writes: bronze reruns, CSV exports and report exports, read back."""
 
 import datetime as dt
-import json
 
-from pyspark.sql import functions as F
 
 from tests.conftest import payload_rows
 from thermoline.operators import clean
