@@ -12,6 +12,7 @@ import pytest
 
 from thermoline.llm import chat, exact, jaccard, language, mixing, packing, passages, quality, rules, warc
 from thermoline.llm.graph import components
+from thermoline.llm.text import words
 
 WORDS = [a + b + c for a, b, c in itertools.product(("ba", "ko", "li", "mu"), ("ra", "to", "ne", "si"), ("n", "s", "", "lt"))]
 
@@ -276,6 +277,13 @@ def test_quality_scores_on_held_out_rows(spark):
     assert quality.learn(docs, docs.filter("quality = 0")) is None
 
 
+def test_topics_are_learned_from_every_document(spark):
+    """Each word of 3,000 texts has a weight, though most are used in few of them."""
+    rows = [(k, f"word{k}") for k in range(3000)]
+    weights = mixing.learn_topics(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), topics=2)
+    assert all(weights[int(words(text)[0][0] % mixing.SLOTS)].max() > 0 for _, text in rows)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(k, "a" if k % 4 else "b", 10) for k in range(8000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, tokens long")

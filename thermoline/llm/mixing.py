@@ -8,7 +8,7 @@ against what it has is the probability with which its documents are taken.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from thermoline.llm.text import words
 
-#: Topics, slots that words are hashed to for them, and documents they are learned from, about.
+#: Topics, and slots that words are hashed to for them.
 TOPICS = 6
 SLOTS = 1024
-SAMPLE = 2000
+#: Rounds after which the topics' centres stay where they are.
+LEARNING_ROUNDS = 20
 ROUNDS = 30
 #: Steps in which targets beyond what a value has are shared out.
 LIMIT_STEPS = 8
@@ -31,29 +32,101 @@ CELLS = 1 << 16
 OTHER = "*"
 
 
-def learn_topics(docs: DataFrame, topics: int = TOPICS, sample: int = SAMPLE) -> np.ndarray:
-    """Weights of each word slot for each topic: clusters of a bounded sample by the words used."""
-    total = max(1, docs.count())
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+def _used_words(docs: DataFrame) -> DataFrame:
+    """``doc_id, wait, slots, used`` of each text with a word: its word slots and how much it uses each of them.
+
+    ``wait`` is an exponential draw that depends on the id alone.
+    """
+    draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) + 0.5) / float(1 << 30)
+    names = ["doc_id", "wait", "slots", "used"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = [np.bincount((words(t.as_py() or "")[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS) for t in b.column(1)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(x, pa.list_(pa.int32()))], ["doc_id", "x"])
-
-    chosen = docs.select("doc_id", "text").filter(share < sample / total).mapInArrow(rows, "doc_id long, x array<int>")
-    found = chosen.orderBy("doc_id").toPandas()["x"].tolist()
-    x = np.array(found, np.float32).reshape(-1, SLOTS)
-    x = np.log1p(x) * np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0)))
-    x /= np.maximum(1e-6, np.linalg.norm(x, axis=1, keepdims=True))
-    centres = np.random.default_rng(1).random((topics, SLOTS), np.float32)
-    centres[: len(x)] = x[np.linspace(0, len(x) - 1, min(topics, len(x))).astype(int)] if len(x) else centres[:0]
-    for _ in range(20):
-        nearest = (x @ centres.T).argmax(axis=1)
-        for k in set(nearest.tolist()):
-            centres[k] = x[nearest == k].mean(axis=0)
-        centres /= np.maximum(1e-6, np.linalg.norm(centres, axis=1, keepdims=True))
-    return centres.T.copy()
+            counts = [np.bincount((words(t.as_py() or "")[0] % np.uint64(SLOTS)).astype(np.int64)) for t in b.column(2)]
+            slots = [np.flatnonzero(c) for c in counts]
+            used = [np.log1p(c[s]).astype("<f4").tobytes() for c, s in zip(counts, slots, strict=True)]
+            packed = pa.array([s.astype("<u2").tobytes() for s in slots], pa.binary())
+            found = pa.RecordBatch.from_arrays([*b.columns[:2], packed, pa.array(used, pa.binary())], names)
+            yield found.filter(pa.array([len(s) > 0 for s in slots], pa.bool_()))
+
+    return docs.select("doc_id", (-F.log(draw)).alias("wait"), "text").mapInArrow(
+        rows, "doc_id long, wait double, slots binary, used binary"
+    )
+
+
+def _unpacked(b: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots of all texts of a batch, one after the other, how much they are used, and where each text starts."""
+    slots, used = b.column("slots").to_pylist(), b.column("used").to_pylist()
+    sizes = np.array([len(s) // 2 for s in slots], np.int64)
+    return np.frombuffer(b"".join(slots), "<u2").astype(np.int64), np.frombuffer(b"".join(used), "<f4"), np.cumsum(sizes) - sizes
+
+
+def _compared(b: pa.RecordBatch, rarity: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Slots, weights of length 1 for each text, sizes of the texts, and their likeness to each centre."""
+    slots, used, starts = _unpacked(b)
+    sizes = np.diff(starts, append=len(slots))
+    x = used * rarity[slots]
+    x /= np.repeat(np.maximum(1e-6, np.sqrt(np.add.reduceat(x * x, starts))), sizes)
+    return slots, x, sizes, np.array([np.add.reduceat(x * c[slots], starts) for c in centres]).reshape(len(centres), len(sizes))
+
+
+def _summed(rows: DataFrame, of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the ``size`` whole numbers that ``of`` gives for each batch; exact, so in any order."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((of(b).astype(np.int64) for b in batches if b.num_rows), np.zeros(size, np.int64))
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(total[places])], ["place", "total"])
+
+    whole = np.zeros(size, np.int64)
+    for place, total in rows.mapInArrow(sums, "place long, total long").groupBy("place").agg(F.sum("total")).collect():
+        whole[place] = total
+    return whole
+
+
+def _start(rows: DataFrame, rarity: np.ndarray, centres: np.ndarray) -> np.ndarray | None:
+    """The weights of one text, drawn from all with odds by its distance from the nearest centre."""
+
+    def soonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                likeness = _compared(b, rarity, centres)[3].max(axis=0, initial=0)
+                waits = b.column("wait").to_numpy() / np.maximum(1e-6, 1 - likeness)
+                k = int(waits.argmin())
+                yield b.slice(k, 1).set_column(1, "wait", pa.array(waits[k : k + 1]))
+
+    found = rows.mapInArrow(soonest, rows.schema).orderBy("wait", "doc_id").first()
+    if found is None:
+        return None
+    slots, x, _, _ = _compared(pa.RecordBatch.from_pylist([found.asDict()]), rarity, centres)
+    return np.bincount(slots, x, SLOTS).astype(np.float32)
+
+
+def learn_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = LEARNING_ROUNDS) -> np.ndarray:
+    """Weights of each word slot for each topic: clusters of all documents by the words used.
+
+    Rare words weigh more.  Each round puts every document to its nearest centre
+    and moves the centres to the mean of theirs, until they stay where they are.
+    """
+    rows = _used_words(docs).checkpoint()
+    uses = _summed(rows, lambda b: np.bincount(_unpacked(b)[0], minlength=SLOTS), SLOTS)
+    rarity = np.log((1 + rows.count()) / (1 + uses)).astype(np.float32)
+    centres = np.zeros((0, SLOTS), np.float32)
+    while len(centres) < topics and (start := _start(rows, rarity, centres)) is not None:
+        centres = np.vstack([centres, start])
+    for _ in range(rounds if len(centres) else 0):
+
+        def moved(b: pa.RecordBatch, centres: np.ndarray = centres) -> np.ndarray:
+            slots, x, sizes, likeness = _compared(b, rarity, centres)
+            places = np.repeat(likeness.argmax(axis=0), sizes) * SLOTS + slots
+            return np.bincount(places, np.rint(x * np.float32(1 << 20)), centres.size)
+
+        total = _summed(rows, moved, centres.size).reshape(centres.shape)
+        length = np.linalg.norm(total, axis=1, keepdims=True)
+        before, centres = centres, np.where(length > 0, total / np.maximum(1, length), centres).astype(np.float32)
+        if np.array_equal(before, centres):
+            break
+    return np.vstack([centres * rarity, np.zeros((topics - len(centres), SLOTS), np.float32)]).T.copy()
 
 
 def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
