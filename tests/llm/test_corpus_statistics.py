@@ -127,3 +127,12 @@ def test_empty_tables(spark):
     assert resampling.resampled(docs, docs).collect() == []
     assert subwords.encoded(docs, subwords.model_path()).collect() == []
     assert divergence.source_divergence(docs).collect() == []
+
+
+def test_words_with_characters_beyond_the_vocabulary_are_merged_beside_others(monkeypatch):
+    library = SentencePieceProcessor(model_file=subwords.model_path())
+    merger = subwords.Merger(library)
+    monkeypatch.setattr(merger, "merged", None)
+    texts = ["a\U0001f9ffb word", "\u2603\u2603 x\u07ff", "plain", ""]
+    found = [list(memoryview(ids).cast("I")) for ids in merger.encode(texts)]
+    assert found == [library.encode(t, add_bos=True, add_eos=True) for t in texts]

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ class Merger:
         self.ids = {library.id_to_piece(k): k for k in plain}
         if library.normalize("a") != SPACE + "a" or any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError("the vocabulary must put a space before each text and none inside a piece's word")
-        self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.bytes = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         order = {score: k for k, score in enumerate(sorted({library.get_score(k) for k in plain}, reverse=True))}
         #: Place of each piece in the order of merging; equal scores share one.
         self.turns = {library.id_to_piece(k): order[library.get_score(k)] for k in plain}
@@ -67,12 +68,12 @@ class Merger:
             pairs += [(a * self.size + b, turn, numbers[piece]) for a, b in cuts if a and b]
         self.pairs, self.pair_turns, self.pair_symbols = np.array([*sorted(pairs), (1 << 62, 0, 0)]).T.copy()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, between those that begin and end it."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, between those that begin and end it, 4 bytes each, lowest byte first."""
         stretches = [STRETCH.findall(self.library.normalize(text)) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({s for found in stretches for s in found if s not in self.known})
+        new = set(chain.from_iterable(stretches)).difference(self.known)
         short = [s for s in new if len(s) <= SHORT]
         found = dict(zip(short, self._side_by_side(short), strict=True)) | {s: self.merged(s) for s in new if len(s) > SHORT}
         # The library puts a space before each text, which a stretch has already; a space alone merges nothing.
@@ -80,13 +81,14 @@ class Merger:
         for s, ids in zip(checked, self.library.encode([s[1:] for s in checked]), strict=True):
             if found[s] != ids:
                 raise ValueError(f"{s!r} has the ids {found[s]} here, but {ids} in the sentencepiece library")
-        self.known |= found
-        begin, end = self.library.bos_id(), self.library.eos_id()
-        return [[begin, *chain.from_iterable(map(self.known.__getitem__, found)), end] for found in stretches]
+        # Bytes are joined faster than lists, and Python's garbage collector passes over them.
+        self.known |= {s: pack(f"<{len(ids)}I", *ids) for s, ids in found.items()}
+        begin, end = pack("<I", self.library.bos_id()), pack("<I", self.library.eos_id())
+        return [b"".join([begin, *map(self.known.__getitem__, found), end]) for found in stretches]
 
     def _spelt(self, symbols: Iterable[str]) -> list[int]:
         """The ids of symbols; a character that is no piece is spelt in bytes."""
-        return [k for s in symbols for k in ([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()])]
+        return [k for s in symbols for k in ([self.ids[s]] if s in self.ids else self.bytes[list(s.encode())].tolist())]
 
     def merged(self, text: str) -> list[int]:
         """The ids of one stretch, by an agenda of its own."""
@@ -145,16 +147,17 @@ class Merger:
             before[after[left]] = left
             enter(left)
             enter(before[left])
-        stay = symbols[:n] >= 0
-        ids = self.piece_ids[symbols[:n][stay]]
-        counts = np.add.reduceat(stay, starts, dtype=np.int64)
-        ends = np.cumsum(counts).tolist()
-        spelt = np.minimum.reduceat(ids, np.cumsum(counts) - counts) < 0
-        flat = ids.tolist()
-        found = [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-        for k in np.flatnonzero(spelt):
-            found[k] = self.merged(stretches[k])
-        return found
+        places = np.flatnonzero(symbols[:n] >= 0)
+        ids = self.piece_ids[symbols[places]]
+        # What is no piece is still the one character that stood there; it is spelt in bytes.
+        odd = ids < 0
+        spelt = [text[k].encode() for k in places[odd].tolist()]
+        widths = np.ones(len(ids), np.int64)
+        widths[odd] = [len(letter) for letter in spelt]
+        flat = np.repeat(ids, widths)
+        flat[np.repeat(odd, widths)] = self.bytes[np.frombuffer(b"".join(spelt), np.uint8)]
+        flat, ends = flat.tolist(), np.add.reduceat(widths, np.searchsorted(places, starts)).cumsum().tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
@@ -174,7 +177,7 @@ def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
                 texts.append(value.as_py() or "")
                 size += len(texts[-1])
                 if size >= BLOCK_CHARS or k == b.num_rows:
-                    ids += [np.array(found, "<u4").tobytes() for found in merger.encode(texts)]
+                    ids += merger.encode(texts)
                     texts, size = [], 0
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
