@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from thermoline.llm import queries
 from thermoline.llm.packing import ranks_path
 
 
@@ -17,6 +18,14 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_root):
     assert ranks_path() and packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_one_document_on_a_subject_of_its_own_has_its_own_topic(spark):
+    subjects = ["river boat", "violin concert", "wheat harvest", "glacier ridge", "engine piston"]
+    rows = [(k, subjects[k % 5], "en", "a") for k in range(4000)] + [(9999, "parliament vote", "en", "a")]
+    found = queries.mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    topics = {r.doc_id: r.topic for r in found}
+    assert len(topics) == len(rows) and len({topics[k] for k in (0, 1, 2, 3, 4, 9999)}) == 6
+
+
 ODD = [
     (None, None, None), ("", "en", "a"), ("12 34", "en", "a"), *[("the river runs past the old mill and " * 8, "en", "a")] * 4,
     *[(f"the river runs past the old mill and {k} boats lie at the far quay " * 3, "en", None) for k in range(6)],
