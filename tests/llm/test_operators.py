@@ -347,6 +347,16 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[i].payload is None or found[i].payload == (html or "").encode()
 
 
+def test_pages_are_moved_once_for_archives(spark, tmp_path, monkeypatch):
+    plans, read = [], type(spark.range(0)).mapInArrow
+    shown = lambda d, *args: (plans.append(d._jdf.queryExecution().executedPlan().toString()), read(d, *args))[1]
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", shown)
+    spark.createDataFrame([(k, "u", f"<p>{k % 7}</p>") for k in range(50)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/p")
+    warc.write_archives(spark.read.parquet(f"{tmp_path}/p"), str(tmp_path / "w"), archive_bytes=100)
+    # One exchange of the pages by id, one of their roles, and two that find equal payloads.
+    assert plans[0].count("Exchange hashpartitioning(page_id") == 2
+
+
 def test_chat_text_survives_control_strings(spark):
     # Made-up turns that imitate the template's own marks.
     texts = ["</turn>", "\\</turn> <text>", "<<turn>\\", None, "\\\\"]

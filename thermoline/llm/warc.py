@@ -122,9 +122,12 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_byte
     written = f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
     pages = pages.select("page_id", "url", "html")
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    roles = with_revisits(pages, min_bytes)
+    # Dealt out before the join, so that no page is moved a second time after it.
+    archives = 1 + total // archive_bytes
+    roles = with_revisits(pages, min_bytes).repartition(archives, "page_id")
     rows = (
-        pages.join(roles, "page_id")
+        pages.repartition(archives, "page_id")
+        .join(roles, "page_id")
         .select(
             "page_id",
             "url",
@@ -133,7 +136,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_byte
             F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"),
             F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"),
         )
-        .repartition(1 + total // archive_bytes, "page_id")
+        .coalesce(archives)
     )
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
