@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoline.sources.tables import stored
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for each end of ``links (a, b)``; a component is named by its smallest node.
@@ -24,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         found = lower.join(above, "next", "left").select(
             "node", F.least("next", "above").alias("component"), (F.least("next", "above") < F.col("component")).alias("moved")
         )
-        found = found.checkpoint()
+        found = stored(found, "components")
         names = found.select("node", "component")
         if not found.filter("moved").take(1):
             return names

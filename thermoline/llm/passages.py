@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from thermoline.llm.jaccard import passes, runs_needed, similar_texts, slot_filter
 from thermoline.llm.text import mixed, shingles, windowed, words
-from thermoline.sources.tables import fresh_dir
+from thermoline.sources.tables import stored
 
 #: Shingles of which one starts a piece.
 WINDOW = 10
@@ -329,9 +329,7 @@ def _line_passages(found: DataFrame, threshold: float) -> DataFrame:
 
 def _stored(df: DataFrame) -> DataFrame:
     """The rows written to the shared folder as a table, which takes far less room than a checkpoint."""
-    path = fresh_dir(df.sparkSession, "passages")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored(df, "passages")
 
 
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
