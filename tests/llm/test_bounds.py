@@ -30,3 +30,12 @@ def test_expected_sizes_do_not_grow_with_each_pass_over_links(spark, capsys):
     found = components(links)
     assert digits(found, capsys) < 100
     assert {r.component for r in found.collect()} == {0}
+
+
+def test_expected_sizes_do_not_grow_with_each_split_of_a_bucket(spark, monkeypatch, capsys):
+    for name, value in (("SMALL", 4), ("GROUP", 8), ("DEPTH", 3)):
+        monkeypatch.setattr(jaccard, name, value)
+    rows = [(k, f"one two three four five six seven x{k}") for k in range(120)]
+    found = jaccard.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert digits(found, capsys) < 1000
+    assert {(r.class_id, r.n_links) for r in found.collect()} == {(k, 0) for k in range(120)}

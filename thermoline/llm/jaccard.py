@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from thermoline.llm.graph import components
 from thermoline.llm.text import mixed, shingles, words
+from thermoline.sources.tables import stored
 
 #: Sampled shingles per text.
 SIGNATURE = 64
@@ -141,7 +142,7 @@ def _buckets(rows: DataFrame) -> DataFrame:
     """The rows that share their path with another, with the number of rows and shingles on it."""
     sizes = rows.groupBy("path").agg(F.count("*").alias("on_path"), F.sum("n").alias("shingles"))
     sizes = sizes.filter("on_path > 1").checkpoint()
-    return rows.join(sizes, "path").checkpoint()
+    return stored(rows.join(sizes, "path"), "buckets")
 
 
 def _small_pairs(some: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
@@ -286,7 +287,7 @@ def similar_texts(
         leaders = large.groupBy("path").agg(F.min(order).alias("y")).select("path", "y.*").checkpoint()
         stars = large.alias("x").join(leaders.alias("y"), "path").filter("x.root <> y.root").filter(_may_match(threshold))
         ends = F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
-        links = links.union(_verified(stars.select(*ends), sets, threshold)).distinct().checkpoint()
+        links = stored(links.union(_verified(stars.select(*ends), sets, threshold)).distinct(), "links")
         groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("root"))
         rows = _rooted(large, groups)
         led = _rooted(leaders, groups).select("path", F.col("root").alias("led_by"))
